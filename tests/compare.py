@@ -24,7 +24,7 @@ def _canon(v):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
