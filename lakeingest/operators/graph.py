@@ -26,14 +26,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
         )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+        updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
         changed = (
             updated.join(labels.withColumnRenamed("component", "old"), "node")
             .where(F.col("component") < F.col("old"))
             .limit(1)
             .count()
         )
-        labels = updated.checkpoint()
+        labels = updated
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

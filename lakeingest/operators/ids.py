@@ -23,8 +23,11 @@ def assign_ids(df: DataFrame, order: Sequence[Column], id_col: str = "row_id", s
     partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
+    # The input position breaks ties, so even many identical rows can be
+    # split across range partitions (identical rows may take ids in any order).
     tagged = (
-        df.orderBy(*order)
+        df.withColumn("_seq", F.monotonically_increasing_id())
+        .orderBy(*order, F.col("_seq"))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
