@@ -33,12 +33,32 @@ def kv_field(text: Column, key: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
-def decoded_fields(value: Column, fields=MESSAGE_FIELDS) -> list[Column]:
-    """One text column per field name, decoded from the message bytes."""
+def decoded_fields(value: Column, fields=MESSAGE_FIELDS, escape: bool = False) -> list[Column]:
+    """One text column per field name, decoded from the message bytes.
+
+    With ``escape`` the fields are URL-decoded, inverting ``encode_message(escape=True)``.
+    """
     text = message_text(value)
+    if escape:
+        return [F.url_decode(kv_field(text, name)).alias(name) for name in fields]
     return [kv_field(text, name).alias(name) for name in fields]
 
 
+def encode_message(columns: dict[str, Column], escape: bool = False) -> Column:
+    """UTF-8 bytes of ``k1=v1,k2=v2,...`` in the given order; NULL is written as an empty value.
+
+    Without ``escape`` nothing is escaped (a comma inside a value splits it on
+    decoding); with ``escape`` every value is URL-encoded so decoding is exact.
+    """
+    pairs = []
+    for name, value in columns.items():
+        text = F.coalesce(value.cast("string"), F.lit(""))
+        if escape:
+            text = F.url_encode(text)
+        pairs.append(F.concat(F.lit(f"{name}="), text))
+    return F.encode(F.concat_ws(",", *pairs), "UTF-8")
+
+
 def is_ascii_digits(c: Column) -> Column:
     return F.coalesce(c.rlike(_DIGITS), F.lit(False))
 
