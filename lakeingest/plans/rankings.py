@@ -178,3 +178,14 @@ _ORDER_NULLS_FIRST = ", ".join(
 RANKING_ROW_IDS_SQL = f"""
 SELECT row_number() OVER (ORDER BY {_ORDER_NULLS_FIRST}) AS row_id, {_ALL} FROM complaint_rankings
 """
+
+
+def complaint_rankings_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ranking rows the upsert cannot key (a NULL part of the natural key), kept for review."""
+    return split_null_keys(read_table(spark, source_dir, "complaint_rankings"))[1]
+
+
+COMPLAINT_RANKINGS_QUARANTINE_SQL = """
+SELECT * FROM complaint_rankings
+WHERE cnpj_if IS NULL OR ano IS NULL OR trimestre IS NULL OR categoria IS NULL OR tipo IS NULL
+"""

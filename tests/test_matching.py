@@ -144,3 +144,21 @@ def test_clusters_equal_union_find(spark, data_root, folder):
     )
     got = matching.name_match_clusters(spark, source).toPandas()
     assert diff_frames(got, expected) == ""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_upstream_audit(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    audit = matching.review_match_audit(spark, source).toPandas()
+    reviews = pd.read_parquet(f"{source}/employer_reviews.parquet")
+    triples = reviews[reviews.employer_name.notna()][["employer_name", "nome", "match_percent"]]
+    triples = triples.assign(score=[int(s.strip()) if s is not None and s.strip().isdigit() else None
+                                    for s in triples.match_percent]).drop(columns="match_percent").drop_duplicates()
+    assert len(audit) == len(triples)
+    best = _brute_force_best(source, spark).set_index("employer_name")
+    for row in audit.itertuples():
+        if row.employer_name in best.index:
+            assert row.registry_name == best.loc[row.employer_name, "registry_name"]
+            assert row.agrees == (row.upstream_name == row.registry_name)
+        else:
+            assert pd.isna(row.registry_name) and not row.agrees
