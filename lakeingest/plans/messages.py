@@ -14,7 +14,8 @@ from lakeingest.functions.messages import (
     message_text,
 )
 from lakeingest.operators.dedupe import pick_per_key
-from lakeingest.session import read_table
+from lakeingest.plans.output import store_quarantine
+from lakeingest.session import read_table, run_dir
 
 RECORD_COLUMNS = ("partition", "offset", "timestamp")
 
@@ -97,8 +98,11 @@ def complaint_messages_decoded(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def quarantine_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write defective records to a quarantine table (clean ones go on as ``split_quarantine``'s first part)."""
     _, bad = split_quarantine(read_table(spark, source_dir, "complaint_messages"))
-    return bad.select(*RECORD_COLUMNS, "reason")
+    path = store_quarantine(bad.select(*RECORD_COLUMNS, "reason"), run_dir(spark, "quarantine_bad_messages"),
+                            "complaint_messages")
+    return spark.read.parquet(path)
 
 
 def message_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,7 +46,11 @@ def catalogue_metadata(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def dataset_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
-    return catalogue_metadata({name: read_table(spark, source_dir, name) for name in CATALOGUED_TABLES})
+    """Append the catalogue rows of the raw tables, stamped with the run time, and return this run's rows."""
+    rows = catalogue_metadata({name: read_table(spark, source_dir, name) for name in CATALOGUED_TABLES})
+    path = f"{run_dir(spark, 'dataset_metadata')}/_catalogue/datasets"
+    append_metadata(rows, path)
+    return spark.read.parquet(path).drop("run_time")
 
 
 def publish_trusted_registry(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from lakeingest.operators.dedupe import nulls_last, pick_per_key
 from lakeingest.operators.ids import assign_ids
 from lakeingest.plans.registry import TRUSTED_BANKS_SQL, build_trusted_banks
 from lakeingest.schemas import RANKING_COLUMNS, RANKING_KEY
-from lakeingest.session import read_table
+from lakeingest.plans.output import store, store_quarantine
+from lakeingest.session import read_table, run_dir
+from lakeingest.sources.layers import publish_version, read_published_or_none, stage_version
 
 RANKING_TABLE_COLUMNS = ("source_file", *(name for name, _ in RANKING_COLUMNS), "loaded_at")
 QUANTITY_COLUMNS = tuple(name for name, _ in RANKING_COLUMNS if name.startswith("quantidade_"))
@@ -95,13 +99,33 @@ def number_rankings(rankings: DataFrame) -> DataFrame:
     return assign_ids(rankings.select(*RANKING_TABLE_COLUMNS), [F.col(c).asc_nulls_first() for c in order_cols])
 
 
+def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -> DataFrame:
+    """Merge a ranking publication into the lake's current-rankings table and return the new version.
+
+    Rows with a NULL key part go to the quarantine; the rest are merged with the
+    published version (if any) into a new version, which is published only
+    once fully written.  Merging the same rows again publishes an equal table.
+    """
+    keyed, bad = split_null_keys(incoming)
+    store_quarantine(bad, lake_root, f"reclamacoes_null_key/{uuid.uuid4().hex}")
+    current = read_published_or_none(spark, lake_root, "trusted", "reclamacoes_atuais")
+    merged = current_rankings(keyed) if current is None else merge_rankings(current, keyed)
+    version = stage_version(merged, lake_root, "trusted", "reclamacoes_atuais")
+    publish_version(spark, lake_root, "trusted", "reclamacoes_atuais", version)
+    return spark.read.parquet(version)
+
+
 def complaint_rankings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_rankings(read_table(spark, source_dir, "complaint_rankings"))
+    """Merge the loaded rankings into a fresh lake's current-rankings table; returns the current rows."""
+    return upsert_into_lake(spark, read_table(spark, source_dir, "complaint_rankings"),
+                            run_dir(spark, "complaint_rankings_upsert"))
 
 
 def complaints_matched_to_banks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link ranking rows to banks by tax id and store the result as trusted.db_reclamacoes."""
     banks = build_trusted_banks(read_table(spark, source_dir, "bank_registry"))
-    return match_complaints_to_banks(read_table(spark, source_dir, "complaint_rankings"), banks)
+    matched = match_complaints_to_banks(read_table(spark, source_dir, "complaint_rankings"), banks)
+    return store(spark, matched, run_dir(spark, "complaints_matched_to_banks"), "trusted", "db_reclamacoes")
 
 
 def orphan_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -112,11 +136,11 @@ def orphan_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def complaints_by_segment_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
     banks = build_trusted_banks(read_table(spark, source_dir, "bank_registry"))
-    return totals_by_segment_quarter(complaint_rankings_upsert(spark, source_dir), banks)
+    return totals_by_segment_quarter(current_rankings(read_table(spark, source_dir, "complaint_rankings")), banks)
 
 
 def top_institutions_by_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
-    return top_by_complaints(complaint_rankings_upsert(spark, source_dir))
+    return top_by_complaints(current_rankings(read_table(spark, source_dir, "complaint_rankings")))
 
 
 def ranking_row_ids(spark: SparkSession, source_dir: str) -> DataFrame:

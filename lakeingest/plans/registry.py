@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from lakeingest.functions.text import has_suffix, repair_mojibake, strip_suffix
 from lakeingest.operators.dedupe import nulls_last, pick_per_key
-from lakeingest.session import read_table
+from lakeingest.operators.quality import expect_not_null, expect_primary_key, quality_gate
+from lakeingest.plans.output import store
+from lakeingest.session import read_table, run_dir
 
 
 def build_trusted_banks(registry: DataFrame) -> DataFrame:
@@ -42,7 +44,11 @@ def build_registry_duplicate_report(registry: DataFrame) -> DataFrame:
 
 
 def trusted_banks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_trusted_banks(read_table(spark, source_dir, "bank_registry"))
+    """Build the trusted registry, store it as trusted.bancos and check its tax id is present and unique."""
+    stored = store(spark, build_trusted_banks(read_table(spark, source_dir, "bank_registry")),
+                   run_dir(spark, "trusted_banks"), "trusted", "bancos")
+    rules = [expect_not_null("bancos", "cnpj", 1), expect_primary_key("bancos", "cnpj", 2)]
+    return quality_gate(spark, stored, rules)
 
 
 def registry_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame:
