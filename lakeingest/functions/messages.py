@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field names a complaint message may carry, in output order.
@@ -36,12 +36,19 @@ def kv_field(text: Column, key: str) -> Column:
 def decoded_fields(value: Column, fields=MESSAGE_FIELDS, escape: bool = False) -> list[Column]:
     """One text column per field name, decoded from the message bytes.
 
-    With ``escape`` the fields are URL-decoded, inverting ``encode_message(escape=True)``.
+    Each field is one anchored regular-expression search that stops at the
+    key's first piece, which stays cheap when Catalyst repeats a field inside
+    pushed-down filters.  With ``escape`` the fields are URL-decoded,
+    inverting ``encode_message(escape=True)``.
     """
     text = message_text(value)
-    if escape:
-        return [F.url_decode(kv_field(text, name)).alias(name) for name in fields]
-    return [kv_field(text, name).alias(name) for name in fields]
+    return [(F.url_decode(kv_field(text, name)) if escape else kv_field(text, name)).alias(name) for name in fields]
+
+
+def with_decoded_fields(df: DataFrame, fields=MESSAGE_FIELDS, keep=(), value: str = "value",
+                        escape: bool = False) -> DataFrame:
+    """``keep`` columns of ``df`` plus one decoded text column per field."""
+    return df.select(*keep, *decoded_fields(F.col(value), fields, escape))
 
 
 def encode_message(columns: dict[str, Column], escape: bool = False) -> Column:

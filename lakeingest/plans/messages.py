@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from lakeingest.functions.messages import (
     MESSAGE_FIELDS,
     amount_as_double,
-    decoded_fields,
     id_as_bigint,
     is_ascii_digits,
     message_text,
+    with_decoded_fields,
 )
 from lakeingest.operators.dedupe import pick_per_key
 from lakeingest.plans.output import store_quarantine
@@ -22,12 +22,12 @@ RECORD_COLUMNS = ("partition", "offset", "timestamp")
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One row per record: its position and time plus each ``k=v`` field as text (NULL when absent or empty)."""
-    return messages.select(*RECORD_COLUMNS, *decoded_fields(F.col("value")))
+    return with_decoded_fields(messages, MESSAGE_FIELDS, keep=RECORD_COLUMNS)
 
 
 def classify_defects(messages: DataFrame) -> DataFrame:
     """Every record with ``reason``: the first defect that applies, or NULL for a clean record."""
-    decoded = messages.select(*RECORD_COLUMNS, "value", *decoded_fields(F.col("value"), ("id", "cnpj_if")))
+    decoded = with_decoded_fields(messages, ("id", "cnpj_if"), keep=(*RECORD_COLUMNS, "value"))
     value = F.col("value")
     reason = (
         F.when(value.isNull(), "null_value")
@@ -67,7 +67,7 @@ def key_inventory(messages: DataFrame) -> DataFrame:
 
 def approx_distinct_complaints(messages: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct complaint ids per institution tax id, redeliveries counted once (HyperLogLog++)."""
-    decoded = messages.select(*decoded_fields(F.col("value"), ("id", "cnpj_if")))
+    decoded = with_decoded_fields(messages, ("id", "cnpj_if"))
     return (
         decoded.where(F.col("cnpj_if").isNotNull())
         .groupBy("cnpj_if")
@@ -82,7 +82,7 @@ def amount_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     partition then offset.  ``percentile_approx`` returns an observed amount
     whose rank is within ``n / accuracy`` of the exact one.
     """
-    decoded = messages.select("partition", "offset", *decoded_fields(F.col("value"), ("id", "value", "categoria")))
+    decoded = with_decoded_fields(messages, ("id", "value", "categoria"), keep=("partition", "offset"))
     amounts = decoded.where(is_ascii_digits(F.col("id")) & F.col("categoria").isNotNull()).select(
         "categoria", "id", "partition", "offset", amount_as_double(F.col("value")).alias("amount")
     ).where(F.col("amount").isNotNull())
