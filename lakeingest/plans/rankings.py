@@ -92,6 +92,37 @@ def top_by_complaints(current: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def revision_history(rankings: DataFrame) -> DataFrame:
+    """Every distinct publication of each ranking key in load order, with the count columns that changed.
+
+    Exact repeats collapse.  ``revision`` numbers a key's rows from 1 by
+    ``loaded_at``, then ``source_file``, then the remaining columns (NULL
+    first); ``changed_columns`` lists, in table order, the index and count
+    columns whose value differs from the previous revision (NULL-safe; empty
+    for the first).  A key has one row per publication, so the window over the
+    key stays small however large the table grows.
+    """
+    keyed, _ = split_null_keys(rankings)
+    distinct = keyed.select(*RANKING_TABLE_COLUMNS).distinct()
+    tracked = ["indice", *QUANTITY_COLUMNS]
+    rest = [c for c in RANKING_TABLE_COLUMNS if c not in RANKING_KEY and c not in ("loaded_at", "source_file")]
+    w = Window.partitionBy(*RANKING_KEY).orderBy(
+        "loaded_at", "source_file", *[F.col(c).asc_nulls_first() for c in rest]
+    )
+    has_previous = F.lag(F.lit(True)).over(w).isNotNull()
+    changed = F.array_compact(F.array(*[
+        F.when(has_previous & ~F.col(c).eqNullSafe(F.lag(F.col(c)).over(w)), F.lit(c)) for c in tracked
+    ]))
+    return distinct.select(
+        *RANKING_KEY, F.row_number().over(w).cast("int").alias("revision"), "loaded_at", "source_file",
+        "instituicao_financeira", *tracked, changed.alias("changed_columns"),
+    )
+
+
+def ranking_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revision_history(read_table(spark, source_dir, "complaint_rankings"))
+
+
 def number_rankings(rankings: DataFrame) -> DataFrame:
     """Gapless ``row_id`` from 1 in load order, then source, key and value columns (NULL first)."""
     order_cols = ["loaded_at", "source_file", "cnpj_if", "ano", "trimestre", "categoria", "tipo",
@@ -213,3 +244,26 @@ COMPLAINT_RANKINGS_QUARANTINE_SQL = """
 SELECT * FROM complaint_rankings
 WHERE cnpj_if IS NULL OR ano IS NULL OR trimestre IS NULL OR categoria IS NULL OR tipo IS NULL
 """
+
+_TRACKED = ["indice", *QUANTITY_COLUMNS]
+_REST_ASC = ", ".join(
+    f"{c} ASC NULLS FIRST" for c in RANKING_TABLE_COLUMNS
+    if c not in RANKING_KEY and c not in ("loaded_at", "source_file")
+)
+_CHANGED = ", ".join(
+    f"CASE WHEN rn > 1 AND {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _TRACKED
+)
+
+RANKING_REVISION_HISTORY_SQL = f"""
+SELECT cnpj_if, ano, trimestre, categoria, tipo, CAST(rn AS INTEGER) AS revision, loaded_at, source_file,
+       instituicao_financeira, {", ".join(_TRACKED)},
+       list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed_columns
+FROM (
+  SELECT *, row_number() OVER w AS rn
+  FROM (SELECT DISTINCT {_ALL} FROM complaint_rankings
+        WHERE cnpj_if IS NOT NULL AND ano IS NOT NULL AND trimestre IS NOT NULL AND categoria IS NOT NULL
+              AND tipo IS NOT NULL)
+  WINDOW w AS (PARTITION BY cnpj_if, ano, trimestre, categoria, tipo ORDER BY loaded_at, source_file, {_REST_ASC})
+)
+WINDOW w AS (PARTITION BY cnpj_if, ano, trimestre, categoria, tipo ORDER BY loaded_at, source_file, {_REST_ASC})
+"""
