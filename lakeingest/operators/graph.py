@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from lakeingest.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _min_label(df: DataFrame) -> DataFrame:
+    return df.groupBy("node").agg(F.min("component").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Label every node with the smallest node of its component: (node, component).
 
-    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Each
-    round every node takes the smallest label among itself and its
-    neighbours (a join and a grouped min, both partial-aggregated), until no
-    label changes.  Labels are checkpointed every round so the plan does not
-    grow with the number of rounds.
+    ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Labels
+    only decrease and always name a node of the same component.  Each round:
+
+    1. every node takes the smallest label among itself and its neighbours;
+    2. a node whose label dropped passes the new label to its old label's node,
+       so whole trees merge at once (hooking);
+    3. every node jumps to its label's label (pointer jumping).
+
+    Chains therefore shrink geometrically and the number of rounds grows with
+    the logarithm of the component size rather than with its diameter.  All
+    steps are joins and partial-aggregated minimums; labels are checkpointed
+    every round so the plan does not grow with the number of rounds.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
@@ -26,10 +37,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
         )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
+        lowered = _min_label(labels.unionByName(offered))
+        moves = lowered.join(labels.withColumnRenamed("component", "old"), "node").where(
+            F.col("component") < F.col("old")
+        )
+        hooked = _min_label(lowered.unionByName(moves.select(F.col("old").alias("node"), "component")))
+        parent = hooked.select(F.col("node").alias("component"), F.col("component").alias("grand"))
+        jumped = hooked.join(parent, "component", "left").select(
+            "node", F.least("component", F.coalesce("grand", "component")).alias("component")
+        )
+        updated = jumped.checkpoint()
         changed = (
             updated.join(labels.withColumnRenamed("component", "old"), "node")
-            .where(F.col("component") < F.col("old"))
+            .where(F.col("component") != F.col("old"))
             .limit(1)
             .count()
         )
