@@ -20,7 +20,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="write the result here as Parquet (fails if it exists)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"lakeingest-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"lakeingest-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = JOBS[args.job](spark, args.source_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
