@@ -68,7 +68,7 @@ def totals_by_segment_quarter(current: DataFrame, trusted_banks: DataFrame) -> D
     """Institutions, complaints and clients per registry segment and quarter, from current rows."""
     matched = match_complaints_to_banks(current, trusted_banks)
     return matched.groupBy("segmento", "ano", "trimestre").agg(
-        F.countDistinct("cnpj_if").alias("n_institutions"),
+        F.count_distinct("cnpj_if").alias("n_institutions"),
         F.sum("quantidade_total_de_reclamacoes").alias("total_complaints"),
         F.sum("quantidade_total_de_clientes_ccs_e_scr").alias("total_clients"),
     )

@@ -36,8 +36,8 @@ def build_registry_duplicate_report(registry: DataFrame) -> DataFrame:
         registry.groupBy("cnpj")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.countDistinct("nome").alias("n_names"),
-            F.countDistinct("segmento").alias("n_segments"),
+            F.count_distinct("nome").alias("n_names"),
+            F.count_distinct("segmento").alias("n_segments"),
         )
         .where(F.col("n_rows") > 1)
     )

@@ -79,3 +79,18 @@ def read_published_or_none(spark: SparkSession, root: str, layer: str, name: str
         if "PATH_NOT_FOUND" in str(err):
             return None
         raise
+
+
+def register_layers(spark: SparkSession, root: str, tables: dict[str, list[str]]) -> None:
+    """Expose written layer tables to SQL as ``<layer>.<name>`` (external Parquet tables).
+
+    ``tables`` maps a layer to the names written under ``root``; each layer
+    becomes a database, created if missing, and each table points at its folder.
+    """
+    for layer, names in tables.items():
+        if layer not in LAYERS:
+            raise ValueError(f"unknown layer {layer!r}; expected one of {LAYERS}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+        for name in names:
+            location = layer_path(root, layer, name).replace("'", "\\'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS `{layer}`.`{name}` USING parquet LOCATION '{location}'")
