@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from lakeingest.plans.registry import TRUSTED_BANKS_SQL, build_trusted_banks
 from lakeingest.schemas import RANKING_COLUMNS, RANKING_KEY
 from lakeingest.plans.output import store, store_quarantine
 from lakeingest.session import read_table, run_dir
-from lakeingest.sources.layers import publish_version, read_published_or_none, stage_version
+from lakeingest.sources.layers import layer_path
 
 RANKING_TABLE_COLUMNS = ("source_file", *(name for name, _ in RANKING_COLUMNS), "loaded_at")
 QUANTITY_COLUMNS = tuple(name for name, _ in RANKING_COLUMNS if name.startswith("quantidade_"))
@@ -130,20 +131,48 @@ def number_rankings(rankings: DataFrame) -> DataFrame:
     return assign_ids(rankings.select(*RANKING_TABLE_COLUMNS), [F.col(c).asc_nulls_first() for c in order_cols])
 
 
+CURRENT_RANKINGS = ("trusted", "reclamacoes_atuais")
+
+
 def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -> DataFrame:
-    """Merge a ranking publication into the lake's current-rankings table and return the new version.
+    """Merge a ranking publication into the lake's current-rankings table and return the whole table.
 
-    Rows with a NULL key part go to the quarantine; the rest are merged with the
-    published version (if any) into a new version, which is published only
-    once fully written.  Merging the same rows again publishes an equal table.
+    Rows with a NULL key part go to the quarantine.  The table is stored by
+    year; only the years the publication touches are read (a semi-join lets
+    Spark prune the other year folders at run time), merged with the new rows,
+    staged, and written back with dynamic partition overwrite, so other years
+    are never rewritten.  Merging the same rows again writes equal rows.
     """
     keyed, bad = split_null_keys(incoming)
-    store_quarantine(bad, lake_root, f"reclamacoes_null_key/{uuid.uuid4().hex}")
-    current = read_published_or_none(spark, lake_root, "trusted", "reclamacoes_atuais")
-    merged = current_rankings(keyed) if current is None else merge_rankings(current, keyed)
-    version = stage_version(merged, lake_root, "trusted", "reclamacoes_atuais")
-    publish_version(spark, lake_root, "trusted", "reclamacoes_atuais", version)
-    return spark.read.parquet(version)
+    run_id = uuid.uuid4().hex
+    store_quarantine(bad, lake_root, f"reclamacoes_null_key/{run_id}")
+    target = layer_path(lake_root, *CURRENT_RANKINGS)
+    current = _read_or_none(spark, target)
+    if current is None:
+        merged = current_rankings(keyed)
+    else:
+        touched = current.join(keyed.select("ano").distinct(), "ano", "left_semi")
+        merged = current_rankings(touched.select(*RANKING_TABLE_COLUMNS).unionByName(keyed.select(*RANKING_TABLE_COLUMNS)))
+    # Stage first: a table cannot be overwritten while the same plan reads it.
+    staging = f"{lake_root.rstrip('/')}/_staging/reclamacoes_atuais/{run_id}"
+    merged.write.mode("errorifexists").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("ano")
+        .parquet(target)
+    )
+    return spark.read.parquet(target).select(*RANKING_TABLE_COLUMNS)
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
 
 
 def complaint_rankings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
