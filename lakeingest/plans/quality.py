@@ -7,7 +7,7 @@ import time
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeingest.operators.metadata import append_metadata, column_metadata
+from lakeingest.operators.metadata import append_metadata, column_metadata, dataset_urn
 from lakeingest.operators.quality import QualityGateError, evaluate_rules, evaluate_suite, rules_from_table
 from lakeingest.plans.registry import build_trusted_banks
 from lakeingest.session import read_table, run_dir
@@ -50,7 +50,7 @@ def dataset_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = catalogue_metadata({name: read_table(spark, source_dir, name) for name in CATALOGUED_TABLES})
     path = f"{run_dir(spark, 'dataset_metadata')}/_catalogue/datasets"
     append_metadata(rows, path)
-    return spark.read.parquet(path).drop("run_time")
+    return spark.read.parquet(path).drop("inputs", "run_time")
 
 
 def publish_trusted_registry(
@@ -79,7 +79,8 @@ def publish_trusted_registry(
     if failed:
         raise QualityGateError(failed, report_path)
     publish_version(spark, lake_root, "trusted", "bancos", staged)
-    append_metadata(column_metadata(written, dataset_name), f"{lake_root}/_catalogue/datasets")
+    append_metadata(column_metadata(written, dataset_name), f"{lake_root}/_catalogue/datasets",
+                    inputs=[dataset_urn(rules_table)])
     return report
 
 
