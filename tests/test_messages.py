@@ -47,6 +47,7 @@ def test_decoding_rules(spark):
 
 
 def test_positional_split_keeps_prefixes(spark):
+    # Made-up messages: full, short, long, empty and NULL.
     df = spark.createDataFrame([(b"id=1,name=a,value=",), (b"1,a",), (b"1,a,b,c",), (b"",), (None,)], "value binary")
     got = [tuple(r) for r in df.select(*split_positional(F.col("value"))).collect()]
     assert got == [("id=1", "name=a", "value="), ("1", "a", None), ("1", "a", "b"), ("", None, None), (None, None, None)]
