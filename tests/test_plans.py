@@ -65,9 +65,10 @@ def test_decoding_prunes_the_scan(plans):
 
 
 def test_top_k_limits_before_the_shuffle(plans):
-    tree = [line for line in plans["top"].split("\n\n")[0].splitlines()]
-    window_exchange = max(i for i, line in enumerate(tree) if "Exchange" in line and "WindowGroupLimit" in "".join(tree[:i]))
-    assert any("WindowGroupLimit" in line for line in tree[window_exchange + 1:])
+    tree = plans["top"].split("\n\n")[0].splitlines()
+    final_limit = next(i for i, line in enumerate(tree) if "WindowGroupLimit" in line)
+    exchange = next(i for i, line in enumerate(tree) if i > final_limit and "Exchange" in line)
+    assert any("WindowGroupLimit" in line for line in tree[exchange + 1:])
 
 
 def test_registry_pick_does_not_depend_on_partitioning(spark, data_root):
