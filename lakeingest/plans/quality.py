@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.errors import AnalysisException
@@ -23,6 +24,9 @@ GATE_REPORT_COLUMNS = ("rule_id", "rule", "column_name", "n_rows", "n_unexpected
 
 
 def _try_read(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """The named raw table, or None when it is missing (or the name is not a plain identifier)."""
+    if not re.fullmatch(r"[A-Za-z0-9_]+", name or ""):
+        return None
     try:
         return read_table(spark, source_dir, name)
     except AnalysisException:
