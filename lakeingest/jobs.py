@@ -36,6 +36,7 @@ JOBS = {
     "load_review_files": landing.load_review_files,
     "landing_quarantine_report": landing.landing_quarantine_report,
     "complaint_feed_publish": landing.complaint_feed_publish,
+    "complaint_feed_round_trip": landing.complaint_feed_round_trip,
     "layered_etl_run": etl.layered_etl_run,
     "layered_etl_from_files": etl.layered_etl_from_files,
     "complaint_stream_enrich": streaming.complaint_stream_enrich,
