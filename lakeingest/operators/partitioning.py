@@ -1,0 +1,19 @@
+"""Keeping every core busy on inputs that arrive in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Round-robin repartition ``df`` when it has fewer partitions than the session has cores.
+
+    A source stored as a few large files (or one Parquet row group) is read as
+    a few tasks, which leaves cores idle during CPU-heavy per-row work such as
+    message decoding.  Sources that already arrive in enough splits, as any
+    large table does, are returned unchanged, so they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -14,6 +14,7 @@ from lakeingest.functions.messages import (
     with_decoded_fields,
 )
 from lakeingest.operators.dedupe import pick_per_key
+from lakeingest.operators.partitioning import spread_thin_input
 from lakeingest.plans.output import store_quarantine
 from lakeingest.session import read_table, run_dir
 
@@ -93,28 +94,33 @@ def amount_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
+def _topic_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "complaint_messages")
+
+
 def complaint_messages_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
-    return decode_messages(read_table(spark, source_dir, "complaint_messages"))
+    """Decode every record; a map-only, CPU-heavy job, so thinly split input is spread over all cores first."""
+    return decode_messages(spread_thin_input(_topic_table(spark, source_dir)))
 
 
 def quarantine_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write defective records to a quarantine table (clean ones go on as ``split_quarantine``'s first part)."""
-    _, bad = split_quarantine(read_table(spark, source_dir, "complaint_messages"))
+    _, bad = split_quarantine(_topic_table(spark, source_dir))
     path = store_quarantine(bad.select(*RECORD_COLUMNS, "reason"), run_dir(spark, "quarantine_bad_messages"),
                             "complaint_messages")
     return spark.read.parquet(path)
 
 
 def message_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return key_inventory(read_table(spark, source_dir, "complaint_messages"))
+    return key_inventory(_topic_table(spark, source_dir))
 
 
 def approx_distinct_complaints_per_institution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx_distinct_complaints(read_table(spark, source_dir, "complaint_messages"))
+    return approx_distinct_complaints(_topic_table(spark, source_dir))
 
 
 def complaint_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return amount_quantiles(read_table(spark, source_dir, "complaint_messages"))
+    return amount_quantiles(_topic_table(spark, source_dir))
 
 
 # DuckDB: the message as text, NULL when NULL, empty or not valid UTF-8.
