@@ -64,6 +64,11 @@ def rules_from_table(expectations: DataFrame) -> list[Rule]:
     return [Rule(int(r.rule_id), r.table_name, r.column_name, r.rule, r.arg) for r in rows]
 
 
+def column_named(name: str) -> Column:
+    """A top-level column by its literal name (dots and spaces are part of the name)."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _unexpected(rule: Rule, c: Column) -> Column:
     """Count of unexpected rows for a row-level rule on an existing column."""
     if rule.rule == "column_exists":
@@ -107,13 +112,13 @@ def evaluate_rules(spark: SparkSession, df: DataFrame | None, rules: list[Rule])
     if row_rules:
         n_rows = F.count(F.lit(1))
         structs = [
-            _report_row(r, n_rows, _unexpected(r, F.col(r.column_name)) if r.column_name in columns else F.lit(None))
+            _report_row(r, n_rows, _unexpected(r, column_named(r.column_name)) if r.column_name in columns else F.lit(None))
             for r in row_rules
         ]
         parts.append(df.agg(F.array(*structs).alias("report")).select(F.inline("report")))
     for r in rules:
         if r.rule == "primary_key" and r.column_name in columns:
-            key = F.col(r.column_name)
+            key = column_named(r.column_name)
             groups = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
             repeated = F.when(F.col("_key").isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(0)
             n_rows = F.coalesce(F.sum("_n"), F.lit(0))
