@@ -107,3 +107,37 @@ def test_header_identifiers(spark):
     headers = [" ".join(rng.choice(parts) for _ in range(rng.randint(1, 5))) for _ in range(300)]
     got = [r.k for r in _rows(spark, headers).select(column_identifier(F.col("v")).alias("k")).collect()]
     assert got == [_py_identifier(h) for h in headers]
+
+
+def test_charset_classes_on_random_bytes(spark):
+    from plain_reading import encoding_of
+
+    from lakeingest.sources.landing import file_encodings
+
+    rng = random.Random(RNG_SEED + 5)
+    pieces = [b"a", b" ", "ç".encode(), "€".encode(), b"\xe7", b"\x96", b"\x80", b"\xc3", b"\xef\xbb\xbf"]
+    rows, expected = [], {}
+    for f in range(120):
+        path = f"landing/x/f{f}.tsv"
+        lines = [b"".join(rng.choice(pieces) for _ in range(rng.randint(0, 4))) for _ in range(rng.randint(1, 5))]
+        rows += [(path, i + 1, line) for i, line in enumerate(lines)]
+        enc = encoding_of(lines, lines[0])
+        high = [line for line in lines if any(b >= 0x80 for b in line)]
+
+        def valid(b):
+            try:
+                b.decode("utf-8")
+                return True
+            except UnicodeDecodeError:
+                return False
+
+        if enc == "ascii" or not high:
+            conf = 1.0
+        elif enc == "utf-8":
+            conf = sum(valid(x) for x in high) / len(high)
+        else:
+            conf = sum(not valid(x) for x in high) / len(high)
+        expected[path] = (enc, round(conf, 9), len(lines))
+    df = spark.createDataFrame(rows, "file_path string, line_no bigint, line binary")
+    got = {r.file_path: (r.encoding, round(r.confidence, 9), r.n_lines) for r in file_encodings(df).collect()}
+    assert got == expected
