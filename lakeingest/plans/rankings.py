@@ -134,45 +134,64 @@ def number_rankings(rankings: DataFrame) -> DataFrame:
 CURRENT_RANKINGS = ("trusted", "reclamacoes_atuais")
 
 
-def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -> DataFrame:
-    """Merge a ranking publication into the lake's current-rankings table and return the whole table.
-
-    Rows with a NULL key part go to the quarantine.  The table is stored by
-    year; only the years the publication touches are read (a semi-join lets
-    Spark prune the other year folders at run time), merged with the new rows,
-    staged, and written back with dynamic partition overwrite, so other years
-    are never rewritten.  Merging the same rows again writes equal rows.
-    """
-    keyed, bad = split_null_keys(incoming)
-    run_id = uuid.uuid4().hex
-    store_quarantine(bad, lake_root, f"reclamacoes_null_key/{run_id}")
-    target = layer_path(lake_root, *CURRENT_RANKINGS)
-    current = _read_or_none(spark, target)
-    if current is None:
-        merged = current_rankings(keyed)
-    else:
-        touched = current.join(keyed.select("ano").distinct(), "ano", "left_semi")
-        merged = current_rankings(touched.select(*RANKING_TABLE_COLUMNS).unionByName(keyed.select(*RANKING_TABLE_COLUMNS)))
-    # Stage first: a table cannot be overwritten while the same plan reads it.
-    staging = f"{lake_root.rstrip('/')}/_staging/reclamacoes_atuais/{run_id}"
-    merged.write.mode("errorifexists").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ano")
-        .parquet(target)
-    )
-    return spark.read.parquet(target).select(*RANKING_TABLE_COLUMNS)
+def _table_root(lake_root: str) -> str:
+    return layer_path(lake_root, *CURRENT_RANKINGS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _latest_manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
+    """Year -> folder of the current-rankings version last published (empty before the first)."""
     try:
-        return spark.read.parquet(path)
+        log = spark.read.parquet(f"{table_root}/_manifest")
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return None
+            return {}
         raise
+    latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
+    return dict(latest[0]["years"]) if latest else {}
+
+
+def read_current_rankings(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The published current-rankings table: each year read from the folder the latest manifest names."""
+    manifest = _latest_manifest(spark, _table_root(lake_root))
+    if not manifest:
+        raise FileNotFoundError("the current-rankings table has no published version")
+    parts = [spark.read.parquet(path).withColumn("ano", F.lit(year).cast("int")) for year, path in sorted(manifest.items())]
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    return table.select(*RANKING_TABLE_COLUMNS)
+
+
+def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -> DataFrame:
+    """Merge a ranking publication into the lake's current-rankings table and return the whole table.
+
+    Rows with a NULL key part go to the quarantine.  The table is kept per
+    year: only the years the publication touches are read and merged with the
+    new rows, and they are written as a new version folder.  Publishing
+    appends one manifest row naming the folder of every year (the list is
+    bounded by the number of years), so readers see either the old or the new
+    table, never a partial one, and untouched years are never rewritten.
+    Merging the same rows again publishes equal rows.
+    """
+    keyed, bad = split_null_keys(incoming)
+    version = uuid.uuid4().hex
+    store_quarantine(bad, lake_root, f"reclamacoes_null_key/{version}")
+    table_root = _table_root(lake_root)
+    manifest = _latest_manifest(spark, table_root)
+    touched = sorted(r["ano"] for r in keyed.select("ano").distinct().collect())
+    rows = keyed.select(*RANKING_TABLE_COLUMNS)
+    previous = [year for year in touched if year in manifest]
+    if previous:
+        old = read_current_rankings(spark, lake_root).where(F.col("ano").isin(previous))
+        rows = old.unionByName(rows)
+    folder = f"{table_root}/_v/{version}"
+    current_rankings(rows).write.mode("errorifexists").partitionBy("ano").parquet(folder)
+    years = {**manifest, **{year: f"{folder}/ano={year}" for year in touched}}
+    entry = spark.createDataFrame(
+        [(version, years)], "version string, years map<int, string>"
+    ).withColumn("published_at", F.current_timestamp())
+    entry.write.mode("append").parquet(f"{table_root}/_manifest")
+    return read_current_rankings(spark, lake_root)
 
 
 def complaint_rankings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
