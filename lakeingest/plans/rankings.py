@@ -150,11 +150,7 @@ def _latest_manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
     return dict(latest[0]["years"]) if latest else {}
 
 
-def read_current_rankings(spark: SparkSession, lake_root: str) -> DataFrame:
-    """The published current-rankings table: each year read from the folder the latest manifest names."""
-    manifest = _latest_manifest(spark, _table_root(lake_root))
-    if not manifest:
-        raise FileNotFoundError("the current-rankings table has no published version")
+def _read_years(spark: SparkSession, manifest: dict[int, str]) -> DataFrame:
     parts = [spark.read.parquet(path).withColumn("ano", F.lit(year).cast("int")) for year, path in sorted(manifest.items())]
     table = parts[0]
     for part in parts[1:]:
@@ -162,6 +158,14 @@ def read_current_rankings(spark: SparkSession, lake_root: str) -> DataFrame:
     return table.select(*RANKING_TABLE_COLUMNS)
 
 
+def read_current_rankings(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The published current-rankings table: each year read from the folder the latest manifest names."""
+    manifest = _latest_manifest(spark, _table_root(lake_root))
+    if not manifest:
+        raise FileNotFoundError("the current-rankings table has no published version")
+    return _read_years(spark, manifest)
+
+
 def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -> DataFrame:
     """Merge a ranking publication into the lake's current-rankings table and return the whole table.
 
@@ -182,8 +186,7 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     rows = keyed.select(*RANKING_TABLE_COLUMNS)
     previous = [year for year in touched if year in manifest]
     if previous:
-        old = read_current_rankings(spark, lake_root).where(F.col("ano").isin(previous))
-        rows = old.unionByName(rows)
+        rows = _read_years(spark, {year: manifest[year] for year in previous}).unionByName(rows)
     folder = f"{table_root}/_v/{version}"
     current_rankings(rows).write.mode("errorifexists").partitionBy("ano").parquet(folder)
     years = {**manifest, **{year: f"{folder}/ano={year}" for year in touched}}
@@ -191,7 +194,7 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
         [(version, years)], "version string, years map<int, string>"
     ).withColumn("published_at", F.current_timestamp())
     entry.write.mode("append").parquet(f"{table_root}/_manifest")
-    return read_current_rankings(spark, lake_root)
+    return _read_years(spark, years)
 
 
 def complaint_rankings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
