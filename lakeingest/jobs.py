@@ -26,6 +26,7 @@ JOBS = {
     "message_key_inventory": messages.message_key_inventory,
     "approx_distinct_complaints_per_institution": messages.approx_distinct_complaints_per_institution,
     "complaint_amount_quantiles": messages.complaint_amount_quantiles,
+    "delivery_latency_by_institution": messages.delivery_latency_by_institution,
     "expectation_report": quality.expectation_report,
     "dataset_metadata": quality.dataset_metadata,
     "gated_publish": quality.gated_publish,

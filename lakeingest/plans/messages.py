@@ -11,6 +11,7 @@ from lakeingest.functions.messages import (
     id_as_bigint,
     is_ascii_digits,
     message_text,
+    registered_at,
     with_decoded_fields,
 )
 from lakeingest.operators.dedupe import pick_per_key
@@ -162,3 +163,56 @@ WITH pieces AS (
 SELECT key_name, count(DISTINCT rid) AS n_records, CAST(min(pos) AS INTEGER) AS min_position
 FROM pieces GROUP BY key_name
 """
+
+
+def delivery_latency(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per institution and registration month: how long complaints took to reach the topic.
+
+    Months are those of the registration text, which is UTC.  Each complaint
+    id (as an integer) counts once, through its first delivery
+    (smallest timestamp, then partition, then offset), and only when that
+    delivery carries a tax id and a valid registration time.  Latency is the
+    delivery timestamp minus the registration time, in seconds.  The median
+    and 90th percentile come from quantile sketches merged per task, so an
+    institution holding much of the topic needs no single-task sort.
+    """
+    decoded = with_decoded_fields(messages, ("id", "cnpj_if", "registrada_em"), keep=("partition", "offset", "timestamp"))
+    records = decoded.select(
+        id_as_bigint(F.col("id")).alias("id"), "timestamp", "partition", "offset", "cnpj_if", "registrada_em",
+        registered_at(F.col("registrada_em")).alias("registered"),
+    ).where(F.col("id").isNotNull())
+    first = pick_per_key(records, ["id"], [F.col("timestamp"), F.col("partition"), F.col("offset")])
+    usable = first.where(F.col("cnpj_if").isNotNull() & F.col("registered").isNotNull())
+    latency = (F.unix_micros("timestamp") - F.unix_micros("registered")) / 1e6
+    timed = usable.select(
+        "cnpj_if", F.substring("registrada_em", 1, 7).alias("month"), latency.alias("latency_s")
+    )
+    q = F.percentile_approx("latency_s", [0.5, 0.9], accuracy)
+    return timed.groupBy("cnpj_if", "month").agg(
+        F.count(F.lit(1)).alias("n_complaints"), q.alias("q"), F.max("latency_s").alias("max_latency_s")
+    ).select("cnpj_if", "month", "n_complaints", F.col("q")[0].alias("p50_latency_s"),
+             F.col("q")[1].alias("p90_latency_s"), "max_latency_s")
+
+
+def delivery_latency_by_institution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return delivery_latency(_topic_table(spark, source_dir))
+
+
+DELIVERY_LATENCY_EXACT_SQL = f"""
+WITH d AS (
+  SELECT CASE WHEN regexp_full_match(id, '[0-9]+') THEN try_cast(id AS BIGINT) END AS nid, *
+  FROM ({COMPLAINT_MESSAGES_DECODED_SQL})
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY nid ORDER BY "timestamp", "partition", "offset") AS rn
+    FROM d WHERE nid IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT cnpj_if, substr(registrada_em, 1, 7) AS month,
+       (epoch_us("timestamp") - epoch_us(timezone('UTC', try_strptime(registrada_em, '%Y-%m-%d %H:%M:%S')))) / 1e6
+         AS latency_s
+FROM firsts
+WHERE cnpj_if IS NOT NULL
+  AND regexp_full_match(registrada_em, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND try_strptime(registrada_em, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""

@@ -95,3 +95,27 @@ def test_quantiles_within_rank_tolerance(spark, data_root, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got.loc[cat, col]]
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n, (cat, col)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_delivery_latency(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        got = messages.delivery_latency_by_institution(spark, source).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    exact = duck(source).execute(messages.DELIVERY_LATENCY_EXACT_SQL).df()
+    groups = exact.groupby(["cnpj_if", "month"])
+    assert len(got) == groups.ngroups
+    got = got.set_index(["cnpj_if", "month"])
+    for key, group in groups:
+        values = sorted(group.latency_s)
+        n = len(values)
+        row = got.loc[key]
+        assert row.n_complaints == n and abs(row.max_latency_s - values[-1]) < 1e-6
+        for q, col in ((0.5, "p50_latency_s"), (0.9, "p90_latency_s")):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) < 1e-6]
+            assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n), (key, col)
