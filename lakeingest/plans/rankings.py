@@ -75,6 +75,25 @@ def totals_by_segment_quarter(current: DataFrame, trusted_banks: DataFrame) -> D
     )
 
 
+def complaint_rates(current: DataFrame, trusted_banks: DataFrame) -> DataFrame:
+    """Complaints per million registered clients per registry segment and quarter.
+
+    Only current rows with both a complaint total and a client total count, so
+    the rate compares like with like; the rate is NULL when those clients sum
+    to zero.
+    """
+    matched = match_complaints_to_banks(current, trusted_banks).where(
+        F.col("quantidade_total_de_reclamacoes").isNotNull() & F.col("quantidade_total_de_clientes_ccs_e_scr").isNotNull()
+    )
+    totals = matched.groupBy("segmento", "ano", "trimestre").agg(
+        F.count_distinct("cnpj_if").alias("n_institutions"),
+        F.sum("quantidade_total_de_reclamacoes").alias("complaints"),
+        F.sum("quantidade_total_de_clientes_ccs_e_scr").alias("clients"),
+    )
+    rate = F.when(F.col("clients") > 0, F.col("complaints") * 1e6 / F.col("clients"))
+    return totals.withColumn("complaints_per_million_clients", rate)
+
+
 def top_by_complaints(current: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows with most complaints per (ano, trimestre), ties by cnpj_if, categoria, tipo.
 
@@ -221,6 +240,11 @@ def complaints_by_segment_quarter(spark: SparkSession, source_dir: str) -> DataF
     return totals_by_segment_quarter(current_rankings(read_table(spark, source_dir, "complaint_rankings")), banks)
 
 
+def complaint_rates_by_segment_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    banks = build_trusted_banks(read_table(spark, source_dir, "bank_registry"))
+    return complaint_rates(current_rankings(read_table(spark, source_dir, "complaint_rankings")), banks)
+
+
 def top_institutions_by_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_by_complaints(current_rankings(read_table(spark, source_dir, "complaint_rankings")))
 
@@ -271,6 +295,19 @@ FROM cur JOIN tb ON cur.cnpj_if = tb.cnpj
 GROUP BY tb.segmento, cur.ano, cur.trimestre
 """
 
+COMPLAINT_RATES_BY_SEGMENT_QUARTER_SQL = f"""
+WITH tb AS ({TRUSTED_BANKS_SQL}), cur AS ({COMPLAINT_RANKINGS_UPSERT_SQL}),
+t AS (
+  SELECT tb.segmento, cur.ano, cur.trimestre, count(DISTINCT cur.cnpj_if) AS n_institutions,
+         sum(cur.quantidade_total_de_reclamacoes) AS complaints,
+         sum(cur.quantidade_total_de_clientes_ccs_e_scr) AS clients
+  FROM cur JOIN tb ON cur.cnpj_if = tb.cnpj
+  WHERE cur.quantidade_total_de_reclamacoes IS NOT NULL AND cur.quantidade_total_de_clientes_ccs_e_scr IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN clients > 0 THEN complaints * 1e6 / clients END AS complaints_per_million_clients FROM t
+"""
+
 TOP_INSTITUTIONS_BY_COMPLAINTS_SQL = f"""
 WITH cur AS ({COMPLAINT_RANKINGS_UPSERT_SQL})
 SELECT ano, trimestre, rank, cnpj_if, categoria, tipo, instituicao_financeira, quantidade_total_de_reclamacoes FROM (
