@@ -37,6 +37,7 @@ JOBS = {
     "load_ranking_files": landing.load_ranking_files,
     "load_review_files": landing.load_review_files,
     "landing_quarantine_report": landing.landing_quarantine_report,
+    "registry_name_history": landing.registry_name_history,
     "complaint_feed_publish": landing.complaint_feed_publish,
     "complaint_feed_round_trip": landing.complaint_feed_round_trip,
     "layered_etl_run": etl.layered_etl_run,
