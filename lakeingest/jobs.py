@@ -17,6 +17,7 @@ JOBS = {
     "complaints_by_segment_quarter": rankings.complaints_by_segment_quarter,
     "top_institutions_by_complaints": rankings.top_institutions_by_complaints,
     "complaint_rates_by_segment_quarter": rankings.complaint_rates_by_segment_quarter,
+    "institution_index_trend": rankings.institution_index_trend,
     "ranking_row_ids": rankings.ranking_row_ids,
     "ranking_revision_history": rankings.ranking_revision_history,
     "complaint_rankings_quarantine": rankings.complaint_rankings_quarantine,

@@ -94,6 +94,40 @@ def complaint_rates(current: DataFrame, trusted_banks: DataFrame) -> DataFrame:
     return totals.withColumn("complaints_per_million_clients", rate)
 
 
+def index_trend(current: DataFrame, k: int = 10) -> DataFrame:
+    """Quarter-over-quarter change of each institution's index and complaint total, with the largest jumps flagged.
+
+    For every (cnpj_if, categoria, tipo) the current rows are ordered by year
+    and quarter and compared with the previous one (a window over one
+    institution's quarters, so it stays small).  ``jump_rank`` is 1..k for the
+    ``k`` largest absolute index changes of each quarter (ties by cnpj_if,
+    categoria, tipo) and NULL otherwise; that top-k is computed on its own, so
+    Spark keeps only k rows per quarter and task before shuffling.
+    """
+    series = Window.partitionBy("cnpj_if", "categoria", "tipo").orderBy("ano", "trimestre")
+    trend = current.select(
+        "cnpj_if", "categoria", "tipo", "ano", "trimestre", "indice",
+        F.lag("indice").over(series).alias("previous_indice"),
+        F.col("quantidade_total_de_reclamacoes").alias("total_complaints"),
+        F.lag("quantidade_total_de_reclamacoes").over(series).alias("previous_total_complaints"),
+    ).withColumn("indice_change", F.col("indice") - F.col("previous_indice")).withColumn(
+        "complaints_change", F.col("total_complaints") - F.col("previous_total_complaints")
+    )
+    quarter = Window.partitionBy("ano", "trimestre").orderBy(
+        F.abs("indice_change").desc(), "cnpj_if", "categoria", "tipo"
+    )
+    jumps = (
+        trend.where(F.col("indice_change").isNotNull())
+        .withColumn("jump_rank", F.row_number().over(quarter))
+        .where(F.col("jump_rank") <= k)
+        .select("cnpj_if", "categoria", "tipo", "ano", "trimestre", F.col("jump_rank").cast("int"))
+    )
+    return trend.join(jumps, ["cnpj_if", "categoria", "tipo", "ano", "trimestre"], "left").select(
+        "cnpj_if", "categoria", "tipo", "ano", "trimestre", "indice", "previous_indice", "indice_change",
+        "total_complaints", "previous_total_complaints", "complaints_change", "jump_rank",
+    )
+
+
 def top_by_complaints(current: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` rows with most complaints per (ano, trimestre), ties by cnpj_if, categoria, tipo.
 
@@ -245,6 +279,10 @@ def complaint_rates_by_segment_quarter(spark: SparkSession, source_dir: str) ->
     return complaint_rates(current_rankings(read_table(spark, source_dir, "complaint_rankings")), banks)
 
 
+def institution_index_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return index_trend(current_rankings(read_table(spark, source_dir, "complaint_rankings")))
+
+
 def top_institutions_by_complaints(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_by_complaints(current_rankings(read_table(spark, source_dir, "complaint_rankings")))
 
@@ -308,6 +346,31 @@ t AS (
 SELECT *, CASE WHEN clients > 0 THEN complaints * 1e6 / clients END AS complaints_per_million_clients FROM t
 """
 
+INSTITUTION_INDEX_TREND_SQL = f"""
+WITH cur AS ({COMPLAINT_RANKINGS_UPSERT_SQL}),
+trend AS (
+  SELECT cnpj_if, categoria, tipo, ano, trimestre, indice,
+         lag(indice) OVER s AS previous_indice,
+         quantidade_total_de_reclamacoes AS total_complaints,
+         lag(quantidade_total_de_reclamacoes) OVER s AS previous_total_complaints
+  FROM cur
+  WINDOW s AS (PARTITION BY cnpj_if, categoria, tipo ORDER BY ano, trimestre)
+), changes AS (
+  SELECT *, indice - previous_indice AS indice_change,
+         total_complaints - previous_total_complaints AS complaints_change
+  FROM trend
+), jumps AS (
+  SELECT cnpj_if, categoria, tipo, ano, trimestre, CAST(jump_rank AS INTEGER) AS jump_rank FROM (
+    SELECT *, row_number() OVER (PARTITION BY ano, trimestre
+                                 ORDER BY abs(indice_change) DESC, cnpj_if, categoria, tipo) AS jump_rank
+    FROM changes WHERE indice_change IS NOT NULL
+  ) WHERE jump_rank <= 10
+)
+SELECT c.cnpj_if, c.categoria, c.tipo, c.ano, c.trimestre, c.indice, c.previous_indice, c.indice_change,
+       c.total_complaints, c.previous_total_complaints, c.complaints_change, j.jump_rank
+FROM changes c LEFT JOIN jumps j USING (cnpj_if, categoria, tipo, ano, trimestre)
+"""
+
 TOP_INSTITUTIONS_BY_COMPLAINTS_SQL = f"""
 WITH cur AS ({COMPLAINT_RANKINGS_UPSERT_SQL})
 SELECT ano, trimestre, rank, cnpj_if, categoria, tipo, instituicao_financeira, quantidade_total_de_reclamacoes FROM (
