@@ -35,6 +35,11 @@ def _builders(spark, source):
         "top": rankings.top_by_complaints(rankings.current_rankings(t("complaint_rankings"))),
         "by_segment": rankings.totals_by_segment_quarter(rankings.current_rankings(t("complaint_rankings")), banks),
         "revisions": rankings.revision_history(t("complaint_rankings")),
+        "trend": rankings.index_trend(rankings.current_rankings(t("complaint_rankings"))),
+        "rates": rankings.complaint_rates(rankings.current_rankings(t("complaint_rankings")), banks),
+        "latency": messages.delivery_latency(t("complaint_messages")),
+        "registry_history": landing.registry_history(t("landing_lines")),
+        "round_trip": landing.feed_round_trip(t("landing_lines")),
         "delivery": delivery.join_reviews_and_complaints(by_name, by_id),
         "ratings": delivery.compare_ratings_and_complaints(by_name, rankings.current_rankings(t("complaint_rankings")), banks),
         "decoded": messages.decode_messages(t("complaint_messages")),
@@ -64,8 +69,9 @@ def test_decoding_prunes_the_scan(plans):
     assert "ReadSchema: struct<offset:bigint,partition:int,timestamp:timestamp,value:binary>" in plans["decoded"]
 
 
-def test_top_k_limits_before_the_shuffle(plans):
-    tree = plans["top"].split("\n\n")[0].splitlines()
+@pytest.mark.parametrize("name", ["top", "trend"])
+def test_top_k_limits_before_the_shuffle(plans, name):
+    tree = plans[name].split("\n\n")[0].splitlines()
     final_limit = next(i for i, line in enumerate(tree) if "WindowGroupLimit" in line)
     exchange = next(i for i, line in enumerate(tree) if i > final_limit and "Exchange" in line)
     assert any("WindowGroupLimit" in line for line in tree[exchange + 1:])
