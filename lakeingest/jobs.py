@@ -29,6 +29,7 @@ JOBS = {
     "approx_distinct_complaints_per_institution": messages.approx_distinct_complaints_per_institution,
     "complaint_amount_quantiles": messages.complaint_amount_quantiles,
     "delivery_latency_by_institution": messages.delivery_latency_by_institution,
+    "complaint_channel_mix": messages.complaint_channel_mix,
     "expectation_report": quality.expectation_report,
     "dataset_metadata": quality.dataset_metadata,
     "gated_publish": quality.gated_publish,

@@ -216,3 +216,62 @@ WHERE cnpj_if IS NOT NULL
   AND regexp_full_match(registrada_em, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
   AND try_strptime(registrada_em, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 """
+
+
+def channel_mix(messages: DataFrame) -> DataFrame:
+    """Per institution and registration quarter, how complaints split across intake channels.
+
+    Each complaint id (as an integer) counts once, through its first delivery
+    (smallest timestamp, partition, offset), which fixes its channel (NULL
+    when the message names none), institution and registration time; records
+    without a tax id or a valid registration time are left out.  ``share`` is
+    the channel's fraction of the quarter's complaints for that institution.
+    """
+    decoded = with_decoded_fields(messages, ("id", "cnpj_if", "canal", "registrada_em"),
+                                  keep=("partition", "offset", "timestamp"))
+    records = decoded.select(
+        id_as_bigint(F.col("id")).alias("id"), "timestamp", "partition", "offset", "cnpj_if", "canal",
+        "registrada_em",
+    ).where(F.col("id").isNotNull())
+    first = pick_per_key(records, ["id"], [F.col("timestamp"), F.col("partition"), F.col("offset")])
+    usable = first.where(F.col("cnpj_if").isNotNull() & registered_at(F.col("registrada_em")).isNotNull())
+    month = F.substring("registrada_em", 6, 2).cast("int")
+    periods = usable.select(
+        "cnpj_if", F.substring("registrada_em", 1, 4).cast("int").alias("ano"),
+        F.concat(((month - 1) / 3 + 1).cast("int").cast("string"), F.lit("º")).alias("trimestre"), "canal",
+    )
+    counts = periods.groupBy("cnpj_if", "ano", "trimestre", "canal").agg(F.count(F.lit(1)).alias("n_complaints"))
+    totals = counts.groupBy("cnpj_if", "ano", "trimestre").agg(F.sum("n_complaints").alias("_total"))
+    return counts.join(totals, ["cnpj_if", "ano", "trimestre"]).select(
+        "cnpj_if", "ano", "trimestre", "canal", "n_complaints",
+        (F.col("n_complaints") / F.col("_total")).alias("share"),
+    )
+
+
+def complaint_channel_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return channel_mix(_topic_table(spark, source_dir))
+
+
+COMPLAINT_CHANNEL_MIX_SQL = f"""
+WITH d AS (
+  SELECT CASE WHEN regexp_full_match(id, '[0-9]+') THEN try_cast(id AS BIGINT) END AS nid, *
+  FROM ({COMPLAINT_MESSAGES_DECODED_SQL})
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY nid ORDER BY "timestamp", "partition", "offset") AS rn
+    FROM d WHERE nid IS NOT NULL
+  ) WHERE rn = 1
+), periods AS (
+  SELECT cnpj_if, CAST(substr(registrada_em, 1, 4) AS INTEGER) AS ano,
+         CAST((CAST(substr(registrada_em, 6, 2) AS INTEGER) - 1) // 3 + 1 AS VARCHAR) || 'º' AS trimestre, canal
+  FROM firsts
+  WHERE cnpj_if IS NOT NULL
+    AND regexp_full_match(registrada_em, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    AND try_strptime(registrada_em, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+), counts AS (
+  SELECT cnpj_if, ano, trimestre, canal, count(*) AS n_complaints FROM periods GROUP BY ALL
+)
+SELECT cnpj_if, ano, trimestre, canal, n_complaints,
+       n_complaints / sum(n_complaints) OVER (PARTITION BY cnpj_if, ano, trimestre) AS share
+FROM counts
+"""

@@ -119,3 +119,11 @@ def test_delivery_latency(spark, data_root, folder):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if abs(v - row[col]) < 1e-6]
             assert ranks and min(abs(r - target) for r in ranks) <= max(1, 0.01 * n), (key, col)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_channel_mix_matches_sql(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    got = messages.complaint_channel_mix(spark, source).toPandas()
+    assert diff_frames(got, duck(source).execute(messages.COMPLAINT_CHANNEL_MIX_SQL).df()) == ""
+    assert abs(got.groupby(["cnpj_if", "ano", "trimestre"]).share.sum() - 1).max() < 1e-9

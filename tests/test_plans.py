@@ -38,6 +38,7 @@ def _builders(spark, source):
         "trend": rankings.index_trend(rankings.current_rankings(t("complaint_rankings"))),
         "rates": rankings.complaint_rates(rankings.current_rankings(t("complaint_rankings")), banks),
         "latency": messages.delivery_latency(t("complaint_messages")),
+        "channels": messages.channel_mix(t("complaint_messages")),
         "registry_history": landing.registry_history(t("landing_lines")),
         "round_trip": landing.feed_round_trip(t("landing_lines")),
         "delivery": delivery.join_reviews_and_complaints(by_name, by_id),
