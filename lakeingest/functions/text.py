@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Any character in U+0080..U+00FF / any character above U+00FF.
 _LATIN1_HIGH = r"[\x{80}-\x{FF}]"
@@ -76,20 +75,40 @@ def name_key(c: Column, noise_substrings=NAME_NOISE_SUBSTRINGS, noise_words=NAME
     return F.trim(k)
 
 
-@F.pandas_udf(StringType())
-def strip_accents(s: pd.Series) -> pd.Series:
-    """Canonical decomposition with combining marks dropped ("inclusão" -> "inclusao").
+@functools.lru_cache(maxsize=1)
+def _accent_table() -> tuple[str, str]:
+    """``translate`` arguments that strip accents, derived from Unicode canonical decompositions.
 
-    Spark SQL has no Unicode normalisation function; this runs on header
-    fields only, a handful of short strings per file.
+    Every character whose canonical decomposition, without its combining
+    marks, is a single other character maps to that character (é -> e,
+    Å -> A, the Kelvin sign -> K); combining marks are deleted.  Characters
+    that decompose into several base characters (Hangul syllables, for
+    instance) are left alone: none of them yields an ASCII letter or digit,
+    so for column identifiers they become separators either way.
     """
-
-    def one(text):
-        if text is None:
-            return None
-        return "".join(ch for ch in unicodedata.normalize("NFD", text) if not unicodedata.combining(ch))
-
-    return s.map(one)
+    source, target, dropped = [], [], []
+    for code in range(0x110000):
+        if 0xD800 <= code <= 0xDFFF:
+            continue
+        ch = chr(code)
+        if not unicodedata.decomposition(ch) and not unicodedata.combining(ch):
+            continue
+        base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
+        if base == ch:
+            continue
+        if len(base) == 1:
+            source.append(ch)
+            target.append(base)
+        elif not base:
+            dropped.append(ch)
+    # translate() deletes the characters of its first argument that have no counterpart.
+    return "".join(source) + "".join(dropped), "".join(target)
+
+
+def strip_accents(c: Column) -> Column:
+    """Drop accents ("inclusão" -> "inclusao"), as canonical decomposition without combining marks would."""
+    source, target = _accent_table()
+    return F.translate(c, source, target)
 
 
 def column_identifier(c: Column) -> Column:
