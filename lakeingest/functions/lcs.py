@@ -57,7 +57,8 @@ def lcs_length(masks: str, length: str, other_chars: str) -> Column:
     # One word (the usual case): the same recurrence on a single bigint.
     mask = f"(shiftleft(1L, {length}) - 1)"
     m = f"coalesce(try_element_at({masks}, c)[0], 0L)"
-    single = f"{length} - bit_count(aggregate({other_chars}, {mask}, (v, c) -> ((v + (v & {m})) | (v & ~{m})) & {mask}))"
+    step1 = f"((v + (v & {m})) | (v & ~{m})) & {mask}"
+    single = f"{length} - bit_count(aggregate({other_chars}, {mask}, (v, c) -> {step1}))"
     return F.expr(f"CASE WHEN {length} = 0 THEN 0 WHEN {length} <= {WORD_BITS} THEN {single} ELSE {multi} END")
 
 

@@ -112,7 +112,9 @@ def evaluate_rules(spark: SparkSession, df: DataFrame | None, rules: list[Rule])
     if row_rules:
         n_rows = F.count(F.lit(1))
         structs = [
-            _report_row(r, n_rows, _unexpected(r, column_named(r.column_name)) if r.column_name in columns else F.lit(None))
+            _report_row(
+                r, n_rows, _unexpected(r, column_named(r.column_name)) if r.column_name in columns else F.lit(None)
+            )
             for r in row_rules
         ]
         parts.append(df.agg(F.array(*structs).alias("report")).select(F.inline("report")))
@@ -122,7 +124,8 @@ def evaluate_rules(spark: SparkSession, df: DataFrame | None, rules: list[Rule])
             groups = df.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
             repeated = F.when(F.col("_key").isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(0)
             n_rows = F.coalesce(F.sum("_n"), F.lit(0))
-            parts.append(groups.agg(_report_row(r, n_rows, F.coalesce(F.sum(repeated), F.lit(0))).alias("r")).select("r.*"))
+            row = _report_row(r, n_rows, F.coalesce(F.sum(repeated), F.lit(0)))
+            parts.append(groups.agg(row.alias("r")).select("r.*"))
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)

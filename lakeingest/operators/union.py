@@ -20,5 +20,6 @@ def union_sources(dfs: Sequence[DataFrame], merge: dict[str, Sequence[str]] | No
         out = out.unionByName(df, allowMissingColumns=True)
     for target, sources in (merge or {}).items():
         present = [c for c in sources if c in out.columns]
-        out = out.withColumn(target, F.coalesce(*[F.col(c) for c in present])).drop(*[c for c in present if c != target])
+        folded = out.withColumn(target, F.coalesce(*[F.col(c) for c in present]))
+        out = folded.drop(*[c for c in present if c != target])
     return out

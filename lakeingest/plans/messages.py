@@ -176,7 +176,9 @@ def delivery_latency(messages: DataFrame, accuracy: int = 10000) -> DataFrame:
     and 90th percentile come from quantile sketches merged per task, so an
     institution holding much of the topic needs no single-task sort.
     """
-    decoded = with_decoded_fields(messages, ("id", "cnpj_if", "registrada_em"), keep=("partition", "offset", "timestamp"))
+    decoded = with_decoded_fields(
+        messages, ("id", "cnpj_if", "registrada_em"), keep=("partition", "offset", "timestamp")
+    )
     records = decoded.select(
         id_as_bigint(F.col("id")).alias("id"), "timestamp", "partition", "offset", "cnpj_if", "registrada_em",
         registered_at(F.col("registrada_em")).alias("registered"),

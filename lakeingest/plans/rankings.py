@@ -46,7 +46,10 @@ def current_rankings(rankings: DataFrame) -> DataFrame:
 
 
 def merge_rankings(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert a publication into the current table: new keys are inserted, a key's row is replaced only by a later one."""
+    """Upsert a publication into the current rows.
+
+    New keys are inserted; a key's row is replaced only by a later one.
+    """
     return current_rankings(current.select(*RANKING_TABLE_COLUMNS).unionByName(incoming.select(*RANKING_TABLE_COLUMNS)))
 
 
