@@ -86,7 +86,8 @@ def complaint_rates(current: DataFrame, trusted_banks: DataFrame) -> DataFrame:
     to zero.
     """
     matched = match_complaints_to_banks(current, trusted_banks).where(
-        F.col("quantidade_total_de_reclamacoes").isNotNull() & F.col("quantidade_total_de_clientes_ccs_e_scr").isNotNull()
+        F.col("quantidade_total_de_reclamacoes").isNotNull()
+        & F.col("quantidade_total_de_clientes_ccs_e_scr").isNotNull()
     )
     totals = matched.groupBy("segmento", "ano", "trimestre").agg(
         F.count_distinct("cnpj_if").alias("n_institutions"),
@@ -207,7 +208,9 @@ def _latest_manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
 
 
 def _read_years(spark: SparkSession, manifest: dict[int, str]) -> DataFrame:
-    parts = [spark.read.parquet(path).withColumn("ano", F.lit(year).cast("int")) for year, path in sorted(manifest.items())]
+    parts = [
+        spark.read.parquet(path).withColumn("ano", F.lit(year).cast("int")) for year, path in sorted(manifest.items())
+    ]
     table = parts[0]
     for part in parts[1:]:
         table = table.unionByName(part)
