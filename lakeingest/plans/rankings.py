@@ -241,6 +241,7 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     store_quarantine(bad, lake_root, f"reclamacoes_null_key/{version}")
     table_root = _table_root(lake_root)
     manifest = _latest_manifest(spark, table_root)
+    # The years a publication touches: a handful of values, bounded by the calendar.
     touched = sorted(r["ano"] for r in keyed.select("ano").distinct().collect())
     rows = keyed.select(*RANKING_TABLE_COLUMNS)
     previous = [year for year in touched if year in manifest]
