@@ -11,6 +11,7 @@ JOBS = {
     "trusted_reviews": reviews.trusted_reviews,
     "reviews_matched_to_banks": reviews.reviews_matched_to_banks,
     "unmatched_reviews": reviews.unmatched_reviews,
+    "review_score_drift": reviews.review_score_drift,
     "complaint_rankings_upsert": rankings.complaint_rankings_upsert,
     "complaints_matched_to_banks": rankings.complaints_matched_to_banks,
     "orphan_complaints": rankings.orphan_complaints,
