@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -195,14 +194,14 @@ def _table_root(lake_root: str) -> str:
     return layer_path(lake_root, *CURRENT_RANKINGS)
 
 
+MANIFEST_SCHEMA = "version string, years map<int, string>, published_at timestamp"
+
+
 def _latest_manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
     """Year -> folder of the current-rankings version last published (empty before the first)."""
-    try:
-        log = spark.read.parquet(f"{table_root}/_manifest")
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return {}
-        raise
+    # An empty manifest is laid down once, so the first read finds a table rather than no folder.
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").parquet(f"{table_root}/_manifest")
+    log = spark.read.parquet(f"{table_root}/_manifest")
     latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
     return dict(latest[0]["years"]) if latest else {}
 
@@ -250,9 +249,9 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     folder = f"{table_root}/_v/{version}"
     current_rankings(rows).write.mode("errorifexists").partitionBy("ano").parquet(folder)
     years = {**manifest, **{year: f"{folder}/ano={year}" for year in touched}}
-    entry = spark.createDataFrame(
-        [(version, years)], "version string, years map<int, string>"
-    ).withColumn("published_at", F.current_timestamp())
+    entry = spark.createDataFrame([(version, years, None)], MANIFEST_SCHEMA).withColumn(
+        "published_at", F.current_timestamp()
+    )
     entry.write.mode("append").parquet(f"{table_root}/_manifest")
     return _read_years(spark, years)
 
