@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,18 +68,6 @@ def read_published(spark: SparkSession, root: str, layer: str, name: str) -> Dat
     return spark.read.parquet(latest[0]["path"])
 
 
-def read_published_or_none(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
-    """The latest published version of a table, or None when nothing was ever published."""
-    try:
-        return read_published(spark, root, layer, name)
-    except FileNotFoundError:
-        return None
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
 def register_layers(spark: SparkSession, root: str, tables: dict[str, list[str]]) -> None:
     """Expose written layer tables to SQL as ``<layer>.<name>`` (external Parquet tables).
 
