@@ -12,7 +12,7 @@ def _min_label(df: DataFrame) -> DataFrame:
     return df.groupBy("node").agg(F.min("component").alias("component"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component: (node, component).
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``.  Labels
@@ -33,7 +33,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("component")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "component"
         )
@@ -56,4 +56,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
