@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from lakeingest.llm.arrow_text import bounded_slices
 
 SLICE_BYTES = 1 << 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 300_000
+MEMO_PIECES = 500_000
 _NEVER = 1 << 60
 # Python takes these for white space, Unicode and the tokenizer file's pattern do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -114,16 +115,16 @@ class WordEncoder:
         return self.merges.apply(symbols + [self.merges.vocabulary[held[-1] + self.merges.suffix]]) if held else []
 
 
-class _Memo(dict):
-    """Results of a function on strings, kept for up to ``MEMO_WORDS`` of them."""
+class Memo(dict):
+    """Results of a function on strings, forgotten when there are more than ``most``."""
 
-    def __init__(self, find: Callable[[str], bytes]) -> None:
+    def __init__(self, find: Callable[[str], bytes], most: int) -> None:
         super().__init__()
-        self.find = find
+        self.find, self.most = find, most
 
     def __missing__(self, key: str) -> bytes:
         found = self.find(key)
-        if len(self) >= MEMO_WORDS:
+        if len(self) >= self.most:
             self.clear()
         self[key] = found
         return found
@@ -145,7 +146,7 @@ class WordTokenizer:
         self.characters = dict(enumerate(byte_characters()))
         self.special = {token["content"]: token["id"] for token in file["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.pieces, self.words = _Memo(self._piece), _Memo(self._word)
+        self.pieces, self.words = Memo(self._piece, MEMO_PIECES), Memo(self._word, MEMO_WORDS)
 
     def _piece(self, piece: str) -> bytes:
         encoder = WordEncoder(self.merges)

@@ -8,7 +8,6 @@ and its gap is filled by remainders from shorter tiers, the last one cut to fit.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 
@@ -24,44 +23,27 @@ from lakeingest.llm.bpe import byte_characters
 
 TIERS = (256, 512, 1024, 2048)
 POOL_BYTES = 4 << 20
-MEMO_WORDS = 400_000
 # Splits text as byte-level vocabularies do: words with the space before them,
 # numbers, other signs, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_INNER_SPACE = re.compile(r"\s \s|\s \Z")
 
 
-class ByteTokenizer(dict):
+class ByteTokenizer:
     """Texts to little-endian 32-bit token ids by a byte-level tokenizer file.
 
-    A space before a word always begins a token, so texts are cut there and
-    the tokens of a stretch seen before are looked up, for up to
-    ``MEMO_WORDS`` stretches.
+    The file's special tokens written in a text keep their ids.
     """
 
     def __init__(self, file: dict) -> None:
-        super().__init__()
         bytes_of = {character: byte for byte, character in enumerate(byte_characters())}
         special = {token["content"]: token["id"] for token in file["added_tokens"]}
         ranks = {
             bytes(bytes_of[c] for c in token): number for token, number in file["model"]["vocab"].items() if token not in special
         }
-        self.special = special
         self.encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
-    def __missing__(self, stretch: str) -> bytes:
-        found = np.array(self.encoding.encode_ordinary(stretch), "<u4").tobytes()
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        self[stretch] = found
-        return found
-
     def encode(self, text: str) -> bytes:
-        if _INNER_SPACE.search(text) or any(name in text for name in self.special):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
-        first, *rest = text.split(" ")
-        # Every later stretch begins with its space; an empty one is a lone space.
-        return self[first] + b"".join([self[" " + word] for word in rest])
+        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 class Packer:

@@ -202,7 +202,7 @@ def remove_repeats(
     """
     columns = {"id": id_col, "text": text_col} | {f"c{i}": name for i, name in enumerate(carry)}
     source = docs.select(*[F.col(name).alias(alias) for alias, name in columns.items()])
-    source = source.withColumn("id", F.col("id").cast("long")).withColumn("text", F.encode("text", "UTF-8"))
+    source = source.withColumn("id", F.col("id").cast("long")).withColumn("text", F.col("text").cast("binary"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, buckets = -(-total // CHUNK_BYTES) or 1, -(-3 * total // BUCKET_BYTES) or 1
     chunked = source.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
@@ -307,4 +307,4 @@ def remove_repeats(
     )
     id_type = docs.schema[id_col].dataType
     names = [F.col("id").cast(id_type).alias(id_col), *[F.col(a).alias(n) for a, n in columns.items() if a[0] == "c"]]
-    return result.select(*names, F.decode("text", "UTF-8").alias(text_col), "n_words", "n_removed")
+    return result.select(*names, F.col("text").cast("string").alias(text_col), "n_words", "n_removed")
