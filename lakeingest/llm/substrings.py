@@ -6,9 +6,10 @@ their minimiser, so they travel together as one packed string (a super-k-mer).
 Equal windows have equal minimisers, so each bucket finds all copies of its
 windows by sorting them.
 
-Documents are handled in chunks of bounded size.  A chunk sends a string that
-it holds many times once, and is told once which of its windows an earlier
-document has.
+Documents are handled in chunks of bounded size.  Chunks first exchange their
+minimisers alone, and strings whose minimiser no other string has stay where
+they are.  A chunk sends a string that it holds many times once, and is told
+once which of its windows an earlier document has.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from lakeingest.llm.arrow_text import bounded_slices
 
 SEED_WORDS = 8
-CHUNK_BYTES = 12 << 20
-BUCKET_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
 SLICE_BYTES = 1 << 20
 # Runs of words are counted in this many slots; a slot that holds many more
 # than its share in one part of the corpus is common.
@@ -204,7 +205,7 @@ def remove_repeats(
     source = docs.select(*[F.col(name).alias(alias) for alias, name in columns.items()])
     source = source.withColumn("id", F.col("id").cast("long")).withColumn("text", F.col("text").cast("binary"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, buckets = -(-total // CHUNK_BYTES) or 1, -(-3 * total // BUCKET_BYTES) or 1
+    chunks, buckets = -(-total // CHUNK_BYTES) or 1, -(-total // BUCKET_BYTES) or 1
     chunked = source.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
     common = _common_runs(source)
 
@@ -214,22 +215,38 @@ def remove_repeats(
         which, strings = _distinct(words, window, begins, ends)
         return words, lowest, begins, ends, which, strings
 
-    def send(table: pa.Table) -> pa.Table:
-        """A row per distinct stretch: its bucket, words, and the smallest and largest id that has it here."""
+    def announce(table: pa.Table) -> pa.Table:
+        """The minimisers of a chunk, each once."""
+        words = Words.of(table.filter(table.column("id").is_valid()).column("text").to_pylist())
+        lowest = np.unique(_super_kmers(words, window, common)[0])
+        chunk = np.full(len(lowest), table.column("chunk")[0].as_py(), np.int64)
+        bucket = (_mix(lowest) % np.uint64(buckets)).astype(np.int64)
+        return pa.table({"bucket": bucket, "minimiser": lowest.view(np.int64), "chunk": chunk})
+
+    def answer(table: pa.Table) -> pa.Table:
+        """The minimisers that several chunks have, for each of them."""
+        _, same, count = np.unique(table.column("minimiser").to_numpy(), return_inverse=True, return_counts=True)
+        return table.select(["chunk", "minimiser"]).filter(pa.array(count[same] > 1))
+
+    def send(table: pa.Table, shared: pa.Table) -> pa.Table:
+        """A row per distinct stretch that may have copies: its bucket, words, and the smallest and largest id that has it here."""
         table = table.filter(table.column("id").is_valid()).sort_by("id")
         ids = table.column("id").to_numpy()
         words, lowest, begins, ends, which, strings = stretches(table)
         owner = ids[np.searchsorted(words.firsts, begins, side="right") - 1]
         _, first = np.unique(which, return_index=True)
         last = len(which) - 1 - np.unique(which[::-1], return_index=True)[1]
+        _, same, count = np.unique(lowest[first], return_inverse=True, return_counts=True)
+        elsewhere = np.isin(lowest[first].view(np.int64), shared.column("minimiser").to_numpy())
+        sent = np.flatnonzero(elsewhere | (count[same] > 1) | (owner[first] < owner[last]))
+        first, last = first[sent], last[sent]
         return pa.table(
             {
                 "bucket": (_mix(lowest[first]) % np.uint64(buckets)).astype(np.int64),
-                "minimiser": lowest[first].view(np.int64),
-                "chunk": pa.array(np.full(len(first), table.column("chunk")[0].as_py() if len(first) else 0, np.int64)),
-                "string": pa.array(np.arange(len(first))),
+                "chunk": np.full(len(sent), table.column("chunk")[0].as_py() if len(sent) else 0, np.int64),
+                "string": sent,
                 "size": ends[first] - begins[first] + window,
-                "words": pa.array(strings, pa.binary()),
+                "words": pa.array([strings[i] for i in sent.tolist()], pa.binary()),
                 "low": owner[first],
                 "high": owner[last],
             }
@@ -237,10 +254,6 @@ def remove_repeats(
 
     def compare(table: pa.Table) -> pa.Table:
         """For stretches with a later copy: spans of windows with the smallest id that has them."""
-        _, same, count = np.unique(table.column("minimiser").to_numpy(), return_inverse=True, return_counts=True)
-        low, high = table.column("low").to_numpy(), table.column("high").to_numpy()
-        # A stretch with a minimiser of its own has no copies but those its chunk knows.
-        table = table.filter(pa.array((count[same] > 1) | (low < high)))
         low, high, size = (table.column(c).to_numpy() for c in ("low", "high", "size"))
         words = Words.packed(table.column("words").to_pylist(), size)
         begins, smallest = _earliest(words, window, low)
@@ -295,14 +308,17 @@ def remove_repeats(
         kept = ordered.drop_columns(["chunk"]).set_column(1, "text", pa.array(texts, pa.binary()))
         return kept.append_column("n_words", pa.array(counts)).append_column("n_removed", pa.array(removed))
 
-    sent = chunked.select("chunk", "id", "text").groupBy("chunk").applyInArrow(
-        send, "bucket long, minimiser long, chunk long, string long, size long, words binary, low long, high long"
+    # All three passes group the same rows in the same way, so Spark deals them out once.
+    by_chunk = chunked.groupBy("chunk")
+    minimisers = by_chunk.applyInArrow(announce, "bucket long, minimiser long, chunk long")
+    shared = minimisers.groupBy("bucket").applyInArrow(answer, "chunk long, minimiser long")
+    sent = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(
+        send, "bucket long, chunk long, string long, size long, words binary, low long, high long"
     )
     found = sent.groupBy("bucket").applyInArrow(compare, "chunk long, string long, first long, last long, earliest long")
     types = {field.name: field.dataType.simpleString() for field in source.schema}
     result = (
-        chunked.groupBy("chunk")
-        .cogroup(found.groupBy("chunk"))
+        by_chunk.cogroup(found.groupBy("chunk"))
         .applyInArrow(drop, ", ".join([*(f"{a} {types[a]}" for a in columns), "n_words long", "n_removed long"]))
     )
     id_type = docs.schema[id_col].dataType
