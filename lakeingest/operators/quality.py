@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, LongType, StringType, StructField, StructType
 
 RULE_KINDS = ("column_exists", "not_null", "in_set", "max_length", "primary_key")
 
@@ -69,15 +69,21 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _unexpected(rule: Rule, c: Column) -> Column:
-    """Count of unexpected rows for a row-level rule on an existing column."""
+def _unexpected(rule: Rule, c: Column, kind: DataType) -> Column:
+    """Count of unexpected rows for a row-level rule on an existing column of type ``kind``.
+
+    NULL if the rule lacks the argument it needs.  Members of a set are read in
+    the column's own type, so 1.0 is in ``[1]``; a JSON null allows nothing.
+    """
+    if rule.rule in ("in_set", "max_length") and rule.arg is None:
+        return F.lit(None).cast("bigint")
     if rule.rule == "column_exists":
         return F.lit(0).cast("bigint")
     if rule.rule == "not_null":
         return F.count_if(c.isNull())
     if rule.rule == "in_set":
-        allowed = [str(v) for v in json.loads(rule.arg)]
-        return F.count_if(c.isNotNull() & ~c.cast("string").isin(allowed))
+        allowed = F.from_json(F.lit(rule.arg), ArrayType(kind))
+        return F.count_if(c.isNotNull() & ~F.coalesce(F.array_contains(allowed, c), F.lit(False)))
     if rule.rule == "max_length":
         return F.count_if(c.isNotNull() & (F.length(c.cast("string")) > int(rule.arg)))
     raise ValueError(f"unknown rule kind {rule.rule!r}")
@@ -107,13 +113,14 @@ def evaluate_rules(spark: SparkSession, df: DataFrame | None, rules: list[Rule])
             [(r.rule_id, r.table_name, r.column_name, r.rule, None, None, False) for r in rules], REPORT_SCHEMA
         )
     columns = set(df.columns)
-    parts: list[DataFrame] = []
+    parts: list[DataFrame] = [] if rules else [spark.createDataFrame([], REPORT_SCHEMA)]
     row_rules = [r for r in rules if r.rule != "primary_key" or r.column_name not in columns]
     if row_rules:
         n_rows = F.count(F.lit(1))
         structs = [
             _report_row(
-                r, n_rows, _unexpected(r, column_named(r.column_name)) if r.column_name in columns else F.lit(None)
+                r, n_rows, _unexpected(r, column_named(r.column_name), df.schema[r.column_name].dataType)
+                if r.column_name in columns else F.lit(None)
             )
             for r in row_rules
         ]
@@ -138,8 +145,8 @@ def evaluate_suite(spark: SparkSession, tables: dict[str, DataFrame | None], rul
     for r in rules:
         by_table.setdefault(r.table_name, []).append(r)
     reports = [evaluate_rules(spark, tables.get(name), rs) for name, rs in by_table.items()]
-    out = reports[0]
-    for r in reports[1:]:
+    out = spark.createDataFrame([], REPORT_SCHEMA)
+    for r in reports:
         out = out.unionByName(r)
     return out
 

@@ -15,7 +15,6 @@ from lakeingest.functions.messages import (
     with_decoded_fields,
 )
 from lakeingest.operators.dedupe import pick_per_key
-from lakeingest.operators.partitioning import spread_thin_input
 from lakeingest.plans.output import store_quarantine
 from lakeingest.session import read_table, run_dir
 
@@ -100,8 +99,8 @@ def _topic_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def complaint_messages_decoded(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Decode every record; a map-only, CPU-heavy job, so thinly split input is spread over all cores first."""
-    return decode_messages(spread_thin_input(_topic_table(spark, source_dir)))
+    """Decode every record; a map-only job over the splits of the source."""
+    return decode_messages(_topic_table(spark, source_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -101,18 +101,21 @@ def index_trend(current: DataFrame, k: int = 10) -> DataFrame:
     """Quarter-over-quarter change of each institution's index and complaint total, with the largest jumps flagged.
 
     For every (cnpj_if, categoria, tipo) the current rows are ordered by year
-    and quarter and compared with the previous one (a window over one
-    institution's quarters, so it stays small).  ``jump_rank`` is 1..k for the
+    and quarter and compared with the quarter directly before; if that one is
+    missing, there is no change to state (a window over one institution's
+    quarters, so it stays small).  ``jump_rank`` is 1..k for the
     ``k`` largest absolute index changes of each quarter (ties by cnpj_if,
     categoria, tipo) and NULL otherwise; that top-k is computed on its own, so
     Spark keeps only k rows per quarter and task before shuffling.
     """
     series = Window.partitionBy("cnpj_if", "categoria", "tipo").orderBy("ano", "trimestre")
+    number = F.col("ano") * 4 + F.substring("trimestre", 1, 1).cast("int")
+    follows = F.lag(number).over(series) == number - 1
     trend = current.select(
         "cnpj_if", "categoria", "tipo", "ano", "trimestre", "indice",
-        F.lag("indice").over(series).alias("previous_indice"),
+        F.when(follows, F.lag("indice").over(series)).alias("previous_indice"),
         F.col("quantidade_total_de_reclamacoes").alias("total_complaints"),
-        F.lag("quantidade_total_de_reclamacoes").over(series).alias("previous_total_complaints"),
+        F.when(follows, F.lag("quantidade_total_de_reclamacoes").over(series)).alias("previous_total_complaints"),
     ).withColumn("indice_change", F.col("indice") - F.col("previous_indice")).withColumn(
         "complaints_change", F.col("total_complaints") - F.col("previous_total_complaints")
     )
@@ -253,7 +256,7 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
         "published_at", F.current_timestamp()
     )
     entry.write.mode("append").parquet(f"{table_root}/_manifest")
-    return _read_years(spark, years)
+    return _read_years(spark, years) if years else rows
 
 
 def complaint_rankings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -356,10 +359,11 @@ INSTITUTION_INDEX_TREND_SQL = f"""
 WITH cur AS ({COMPLAINT_RANKINGS_UPSERT_SQL}),
 trend AS (
   SELECT cnpj_if, categoria, tipo, ano, trimestre, indice,
-         lag(indice) OVER s AS previous_indice,
+         CASE WHEN lag(number) OVER s = number - 1 THEN lag(indice) OVER s END AS previous_indice,
          quantidade_total_de_reclamacoes AS total_complaints,
-         lag(quantidade_total_de_reclamacoes) OVER s AS previous_total_complaints
-  FROM cur
+         CASE WHEN lag(number) OVER s = number - 1
+              THEN lag(quantidade_total_de_reclamacoes) OVER s END AS previous_total_complaints
+  FROM (SELECT *, ano * 4 + CAST(left(trimestre, 1) AS INTEGER) AS number FROM cur)
   WINDOW s AS (PARTITION BY cnpj_if, categoria, tipo ORDER BY ano, trimestre)
 ), changes AS (
   SELECT *, indice - previous_indice AS indice_change,
