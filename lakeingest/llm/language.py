@@ -84,13 +84,14 @@ def train_language(
     text_col: str = "text",
     lang_col: str = "lang",
     max_rows: int = 3000,
+    max_each: int = 1000,
     max_landmarks: int = 96,
     ridge: float = 1e-3,
 ) -> LanguageModel:
     """Learn from the texts of ``docs`` whose language is given.
 
     At most ``max_rows`` texts are used, taken in turn from every language by
-    the hash of their id; the first ``max_landmarks`` are the landmarks.  Only
+    the hash of their id, ``max_each`` of one language at most; the first ``max_landmarks`` are the landmarks.  Only
     these landmarks and one kernel row per text reach the driver.  Rows with a
     null id, text or language, and texts without a letter, are left out.
     """
@@ -101,7 +102,7 @@ def train_language(
     chosen = (
         usable.select("id", "lang")
         .withColumn("turn", turn)
-        .where(F.col("turn") <= max_rows)
+        .where(F.col("turn") <= max_each)  # up to 1000, Spark cuts the groups before it deals them out
         .orderBy("turn", "lang")
         .limit(max_rows)
     )
