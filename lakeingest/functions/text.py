@@ -44,11 +44,6 @@ def strip_suffix(c: Column, suffix: str = PRUDENTIAL_SUFFIX) -> Column:
     return F.regexp_replace(c, r"\s*" + _quote(suffix) + r"\s*\z", "")
 
 
-def blank_to_null(c: Column) -> Column:
-    """Empty or all-blank text becomes NULL."""
-    return F.when(F.trim(c) != "", c)
-
-
 # Letters whose one-to-one upper-case form lies in A-Z: a-z, dotless i, long s.
 _LOWER_TO_ASCII_UPPER = ("abcdefghijklmnopqrstuvwxyz\u0131\u017f", "ABCDEFGHIJKLMNOPQRSTUVWXYZIS")
 

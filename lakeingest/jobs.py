@@ -2,59 +2,20 @@
 
 from __future__ import annotations
 
-from lakeingest.plans import delivery, etl, landing, matching, messages, quality, rankings, registry, reviews
+from inspect import isfunction, signature
+
+from lakeingest.plans import (
+    complaints, delivery, etl, landing, matching, messages, quality, rankings, registry, reviews,
+)
 from lakeingest.streaming import jobs as streaming
 
+MODULES = (complaints, delivery, etl, landing, matching, messages, quality, rankings, registry, reviews, streaming)
+
 JOBS = {
-    "trusted_banks": registry.trusted_banks,
-    "registry_duplicate_report": registry.registry_duplicate_report,
-    "trusted_reviews": reviews.trusted_reviews,
-    "reviews_matched_to_banks": reviews.reviews_matched_to_banks,
-    "unmatched_reviews": reviews.unmatched_reviews,
-    "review_score_drift": reviews.review_score_drift,
-    "complaint_rankings_upsert": rankings.complaint_rankings_upsert,
-    "complaints_matched_to_banks": rankings.complaints_matched_to_banks,
-    "orphan_complaints": rankings.orphan_complaints,
-    "complaints_by_segment_quarter": rankings.complaints_by_segment_quarter,
-    "top_institutions_by_complaints": rankings.top_institutions_by_complaints,
-    "complaint_rates_by_segment_quarter": rankings.complaint_rates_by_segment_quarter,
-    "institution_index_trend": rankings.institution_index_trend,
-    "ranking_row_ids": rankings.ranking_row_ids,
-    "ranking_revision_history": rankings.ranking_revision_history,
-    "complaint_rankings_quarantine": rankings.complaint_rankings_quarantine,
-    "complaints_reviews_delivery": delivery.complaints_reviews_delivery,
-    "ratings_vs_complaints": delivery.ratings_vs_complaints,
-    "complaint_messages_decoded": messages.complaint_messages_decoded,
-    "quarantine_bad_messages": messages.quarantine_bad_messages,
-    "message_key_inventory": messages.message_key_inventory,
-    "approx_distinct_complaints_per_institution": messages.approx_distinct_complaints_per_institution,
-    "complaint_amount_quantiles": messages.complaint_amount_quantiles,
-    "delivery_latency_by_institution": messages.delivery_latency_by_institution,
-    "complaint_channel_mix": messages.complaint_channel_mix,
-    "expectation_report": quality.expectation_report,
-    "dataset_metadata": quality.dataset_metadata,
-    "gated_publish": quality.gated_publish,
-    "file_encoding_report": landing.file_encoding_report,
-    "header_normalize": landing.header_normalize,
-    "load_registry_files": landing.load_registry_files,
-    "load_ranking_files": landing.load_ranking_files,
-    "load_review_files": landing.load_review_files,
-    "landing_quarantine_report": landing.landing_quarantine_report,
-    "registry_name_history": landing.registry_name_history,
-    "complaint_feed_publish": landing.complaint_feed_publish,
-    "complaint_feed_round_trip": landing.complaint_feed_round_trip,
-    "layered_etl_run": etl.layered_etl_run,
-    "layered_etl_from_files": etl.layered_etl_from_files,
-    "complaint_stream_enrich": streaming.complaint_stream_enrich,
-    "complaint_stream_positional": streaming.complaint_stream_positional,
-    "stream_dedupe_redelivered": streaming.stream_dedupe_redelivered,
-    "complaint_records_trusted": streaming.complaint_records_trusted,
-    "complaints_per_day_stream": streaming.complaints_per_day_stream,
-    "stream_complaints_by_segment": streaming.stream_complaints_by_segment,
-    "stream_time_windows": streaming.stream_time_windows,
-    "name_match_keys": matching.name_match_keys,
-    "employer_bank_match": matching.employer_bank_match,
-    "employer_bank_match_blocked": matching.employer_bank_match_blocked,
-    "name_match_clusters": matching.name_match_clusters,
-    "review_match_audit": matching.review_match_audit,
+    name: function
+    for module in MODULES
+    for name, function in vars(module).items()
+    if isfunction(function) and not name.startswith("_") and list(signature(function).parameters) == ["spark", "source_dir"]
 }
+# What the command line runs instead: a scheduler must see a failed gate.
+SCHEDULED = {"gated_publish": quality.scheduled_publish}

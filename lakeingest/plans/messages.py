@@ -15,7 +15,6 @@ from lakeingest.functions.messages import (
     with_decoded_fields,
 )
 from lakeingest.operators.dedupe import pick_per_key
-from lakeingest.plans.output import store_quarantine
 from lakeingest.session import read_table, run_dir
 
 RECORD_COLUMNS = ("partition", "offset", "timestamp")
@@ -104,11 +103,15 @@ def complaint_messages_decoded(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def quarantine_bad_messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write defective records to a quarantine table (clean ones go on as ``split_quarantine``'s first part)."""
-    _, bad = split_quarantine(_topic_table(spark, source_dir))
-    path = store_quarantine(bad.select(*RECORD_COLUMNS, "reason"), run_dir(spark, "quarantine_bad_messages"),
-                            "complaint_messages")
-    return spark.read.parquet(path)
+    """Store the records sorted by defect in one pass and return the defective ones.
+
+    Clean records stay beside the quarantine, in the folder without a reason, for the next job.
+    """
+    classified = classify_defects(_topic_table(spark, source_dir))
+    path = f"{run_dir(spark, 'quarantine_bad_messages')}/complaint_messages"
+    classified.write.partitionBy("reason").parquet(path)
+    stored = spark.read.schema(classified.schema).parquet(path)
+    return stored.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason")
 
 
 def message_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-import time
+from time import sleep
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeingest.operators.metadata import append_metadata, column_metadata, dataset_urn
 from lakeingest.operators.quality import QualityGateError, evaluate_rules, evaluate_suite, rules_from_table
 from lakeingest.plans.registry import build_trusted_banks
-from lakeingest.session import read_table, run_dir
+from lakeingest.session import lake_dir, read_table
 from lakeingest.sources.layers import publish_version, stage_version
 
 # Raw tables of the lake described in its catalogue.
@@ -52,9 +53,11 @@ def catalogue_metadata(tables: dict[str, DataFrame]) -> DataFrame:
 def dataset_metadata(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append the catalogue rows of the raw tables, stamped with the run time, and return this run's rows."""
     rows = catalogue_metadata({name: read_table(spark, source_dir, name) for name in CATALOGUED_TABLES})
-    path = f"{run_dir(spark, 'dataset_metadata')}/_catalogue/datasets"
+    path = f"{lake_dir(spark, 'dataset_metadata')}/_catalogue/datasets"
     append_metadata(rows, path)
-    return spark.read.parquet(path).drop("inputs", "run_time")
+    catalogue = spark.read.parquet(path)
+    this_run = catalogue.agg(F.max("run_time")).first()[0]
+    return catalogue.where(F.col("run_time") == F.lit(this_run)).drop("inputs", "run_time")
 
 
 def publish_trusted_registry(
@@ -63,7 +66,7 @@ def publish_trusted_registry(
     expectations: DataFrame,
     lake_root: str,
     rules_table: str = "bank_registry",
-    dataset_name: str = "bank_registry",
+    dataset_name: str = "trusted.bancos",
 ) -> DataFrame:
     """Build, stage, validate and publish the trusted registry; return the written report.
 
@@ -96,20 +99,24 @@ def run_with_retry(job, retries: int = 1, delay_seconds: float = 300.0):
         except Exception:
             if attempt == retries:
                 raise
-            time.sleep(delay_seconds)
+            sleep(delay_seconds)
 
 
-def gated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One run of the gated registry publish into a fresh lake folder; returns its report.
+def _publish_once(spark: SparkSession, source_dir: str) -> DataFrame:
+    return publish_trusted_registry(
+        spark, read_table(spark, source_dir, "bank_registry"), read_table(spark, source_dir, "expectations"),
+        lake_dir(spark, "gated_publish"),
+    )
 
-    A failing gate raises inside the job; this entry point returns the stored
-    report either way, so the verdict of every rule can be read.
-    """
-    lake_root = run_dir(spark, "gated_publish")
+
+def gated_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One run of the gated registry publish; returns its stored report, whether or not the rules pass."""
     try:
-        return publish_trusted_registry(
-            spark, read_table(spark, source_dir, "bank_registry"), read_table(spark, source_dir, "expectations"),
-            lake_root,
-        )
+        return _publish_once(spark, source_dir)
     except QualityGateError as err:
         return spark.read.parquet(err.report_path)
+
+
+def scheduled_publish(spark: SparkSession, source_dir: str, retry_after: float = 300.0) -> DataFrame:
+    """The publish as a scheduler runs it: tried again once after ``retry_after`` seconds, then ending with the error."""
+    return run_with_retry(lambda: _publish_once(spark, source_dir), delay_seconds=retry_after)

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeingest.functions.text import repair_mojibake
 from lakeingest.operators.dedupe import nulls_last, pick_per_key
 from lakeingest.operators.ids import assign_ids
 from lakeingest.plans.output import store, store_quarantine
-from lakeingest.plans.registry import TRUSTED_BANKS_SQL, build_trusted_banks
+from lakeingest.plans.registry import TRUSTED_BANKS_SQL, build_trusted_banks, repaired_sql
 from lakeingest.schemas import RANKING_COLUMNS, RANKING_KEY
-from lakeingest.session import read_table, run_dir
+from lakeingest.session import lake_dir, read_table, run_dir
 from lakeingest.sources.layers import layer_path
 
 RANKING_TABLE_COLUMNS = ("source_file", *(name for name, _ in RANKING_COLUMNS), "loaded_at")
@@ -67,6 +69,36 @@ def find_orphan_complaints(rankings: DataFrame, registry: DataFrame) -> DataFram
     return lost.select(*rankings.columns, reason.alias("reason"))
 
 
+def padded_tax_id(c: Column) -> Column:
+    """One to seven digits get their leading zeros back (eight digits in all); other text stays as written."""
+    return F.when(c.rlike(r"\A[0-9]{1,7}\z"), F.lpad(c, 8, "0")).otherwise(c)
+
+
+def recover_orphans(rankings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Ranking rows the registry join loses, with the tax id and segment they should have had.
+
+    A short tax id is looked up with its leading zeros; a missing one by the
+    institution's name, if exactly one trusted bank has that name.  A tax id of
+    full length is never replaced by a guess from the name.  Both ways look in
+    one table of (kind, key), so the orphans are joined once.
+    """
+    banks = build_trusted_banks(registry)
+    found = F.struct("cnpj", "segmento").alias("found")
+    by_id = banks.select(F.lit("id").alias("_kind"), F.col("cnpj").alias("_key"), found)
+    by_name = banks.where(F.col("nome_sem_prudencial").isNotNull()).groupBy(
+        F.lit("name").alias("_kind"), F.col("nome_sem_prudencial").alias("_key")
+    ).agg(F.count(F.lit(1)).alias("n"), F.min(found).alias("found")).where(F.col("n") == 1).drop("n")
+    short = F.col("cnpj_if").rlike(r"\A[0-9]{1,7}\z")
+    name = F.regexp_replace(repair_mojibake(F.col("instituicao_financeira")), r" \(conglomerado\)\z", "")
+    orphans = find_orphan_complaints(rankings, registry).drop("reason")
+    keyed = orphans.withColumn("_kind", F.when(F.col("cnpj_if").isNull(), "name").when(short, "id")).withColumn(
+        "_key", F.when(F.col("cnpj_if").isNull(), name).when(short, padded_tax_id(F.col("cnpj_if")))
+    )
+    return keyed.join(by_id.unionByName(by_name), ["_kind", "_key"], "left").select(
+        *RANKING_TABLE_COLUMNS, F.col("found.cnpj").alias("recovered_cnpj"), "found.segmento"
+    )
+
+
 def totals_by_segment_quarter(current: DataFrame, trusted_banks: DataFrame) -> DataFrame:
     """Institutions, complaints and clients per registry segment and quarter, from current rows."""
     matched = match_complaints_to_banks(current, trusted_banks)
@@ -259,10 +291,59 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     return _read_years(spark, years) if years else rows
 
 
+RUN_SCHEMA = (
+    "run_year int, n_read bigint, n_quarantined bigint, n_inserted bigint, n_replaced bigint, n_current bigint, "
+    "inputs array<string>, outputs array<string>"
+)
+
+
+def _run_history(spark: SparkSession, lake_root: str) -> tuple[str, DataFrame]:
+    """(path, rows) of the lake's record of merge runs, laid down empty before the first."""
+    path = f"{lake_root}/_runs/{'.'.join(CURRENT_RANKINGS)}"
+    spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(path)
+    return path, spark.read.parquet(path)
+
+
+def merge_year(spark: SparkSession, rankings: DataFrame, lake_root: str, year: int, source: str) -> None:
+    """Merge the rows loaded in one calendar year (UTC) into the lake's current rankings and record the run.
+
+    A year that the history already holds is not merged again.  ``source``
+    names the dataset read, for the record.
+    """
+    path, history = _run_history(spark, lake_root)
+    if not history.where(F.col("run_year") == year).isEmpty():
+        return
+    first, after = (F.lit(datetime(y, 1, 1, tzinfo=timezone.utc)) for y in (year, year + 1))
+    incoming = rankings.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < after))
+    keyed, bad = split_null_keys(incoming)
+    keys = keyed.select(*RANKING_KEY).distinct()
+    manifest = _latest_manifest(spark, _table_root(lake_root))
+    held = keys.join(_read_years(spark, manifest), list(RANKING_KEY), "left_semi").count() if manifest else 0
+    n_inserted = keys.count() - held
+    n_current = upsert_into_lake(spark, incoming, lake_root).count()
+    run = (year, incoming.count(), bad.count(), n_inserted, held, n_current, [source], [".".join(CURRENT_RANKINGS)])
+    spark.createDataFrame([run], RUN_SCHEMA).write.mode("append").parquet(path)
+
+
+def ranking_merge_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the rankings year by year of loading, each run starting from the table the last one left."""
+    rankings, root = read_table(spark, source_dir, "complaint_rankings"), lake_dir(spark, "ranking_merge_runs")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    # Few values, bounded by the calendar.
+    for year in sorted(r["year"] for r in rankings.select(F.year(day).alias("year")).distinct().collect()):
+        merge_year(spark, rankings, root, year, "complaint_rankings")
+    return _run_history(spark, root)[1].drop("inputs", "outputs")
+
+
+def orphan_complaints_recovered(spark: SparkSession, source_dir: str) -> DataFrame:
+    return recover_orphans(read_table(spark, source_dir, "complaint_rankings"),
+                           read_table(spark, source_dir, "bank_registry"))
+
+
 def complaint_rankings_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge the loaded rankings into a fresh lake's current-rankings table; returns the current rows."""
+    """Merge the loaded rankings into the lake's current-rankings table; returns the current rows."""
     return upsert_into_lake(spark, read_table(spark, source_dir, "complaint_rankings"),
-                            run_dir(spark, "complaint_rankings_upsert"))
+                            lake_dir(spark, "complaint_rankings_upsert"))
 
 
 def complaints_matched_to_banks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -428,3 +509,18 @@ FROM (
 )
 WINDOW w AS (PARTITION BY cnpj_if, ano, trimestre, categoria, tipo ORDER BY loaded_at, source_file, {_REST_ASC})
 """
+
+ORPHAN_COMPLAINTS_RECOVERED_SQL = f"""
+WITH tb AS ({TRUSTED_BANKS_SQL}),
+names AS (
+  SELECT nome_sem_prudencial AS nome, min(cnpj) AS cnpj, min(segmento) AS segmento
+  FROM tb WHERE nome_sem_prudencial IS NOT NULL GROUP BY ALL HAVING count(*) = 1
+)
+SELECT {_ALL}, coalesce(i.cnpj, n.cnpj) AS recovered_cnpj,
+       CASE WHEN i.cnpj IS NOT NULL THEN i.segmento ELSE n.segmento END AS segmento
+FROM (SELECT {_ALL} FROM ({ORPHAN_COMPLAINTS_SQL})) o
+LEFT JOIN (SELECT cnpj, segmento FROM tb) i(cnpj, segmento)
+  ON regexp_full_match(o.cnpj_if, '[0-9]{{1,7}}') AND i.cnpj = lpad(o.cnpj_if, 8, '0')
+LEFT JOIN (SELECT nome, cnpj, segmento FROM names) n(nome, cnpj, segmento)
+  ON o.cnpj_if IS NULL AND n.nome = regexp_replace({repaired_sql('o.instituicao_financeira')}, ' \\(conglomerado\\)$', '')
+"""

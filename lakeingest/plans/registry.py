@@ -55,17 +55,21 @@ def registry_duplicate_report(spark: SparkSession, source_dir: str) -> DataFrame
     return build_registry_duplicate_report(read_table(spark, source_dir, "bank_registry"))
 
 
+_REPAIRED_SQL = r"""coalesce(
+  CASE WHEN regexp_matches(TEXT, '[\x{80}-\x{FF}]') AND NOT regexp_matches(TEXT, '[^\x{00}-\x{FF}]')
+       THEN try(decode(from_hex(array_to_string(
+              list_transform(string_split(TEXT, ''), lambda c: lpad(to_hex(unicode(c)), 2, '0')), '')))) END, TEXT)"""
+
+
+def repaired_sql(column: str) -> str:
+    """DuckDB expression of a column with mis-decoded text repaired."""
+    return _REPAIRED_SQL.replace("TEXT", column)
+
+
 # DuckDB statement of the trusted registry, used to check the Spark plan.
 TRUSTED_BANKS_SQL = r"""
-WITH latin1 AS (
-  SELECT cnpj, segmento, nome,
-         CASE WHEN regexp_matches(nome, '[\x{80}-\x{FF}]') AND NOT regexp_matches(nome, '[^\x{00}-\x{FF}]')
-              THEN try(decode(from_hex(array_to_string(
-                     list_transform(string_split(nome, ''), lambda c: lpad(to_hex(unicode(c)), 2, '0')), ''))))
-         END AS as_utf8
-  FROM bank_registry
-), repaired AS (
-  SELECT cnpj, segmento, coalesce(as_utf8, nome) AS nome FROM latin1
+WITH repaired AS (
+  SELECT cnpj, segmento, """ + repaired_sql("nome") + r""" AS nome FROM bank_registry
 ), ranked AS (
   SELECT *, row_number() OVER (
            PARTITION BY cnpj

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Private folders handed out to local sessions that name no checkpoint dir.
-_LOCAL_ROOTS: dict[str, str] = {}
+# Setting that names a folder where tables, streams and run records last between runs.
+LAKE_SETTING = "spark.lakeingest.lake"
 
 
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints, sinks and staged tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; that setting is read from
-    the session.  Only a local-mode session without the setting gets a private
-    folder of its own (as in tests), and it is registered as the checkpoint dir.
+    The cluster names it in ``spark.checkpoint.dir``.  Where that is unset, the
+    checkpoint folder set on the Spark context is taken, else the warehouse.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    sc = spark.sparkContext
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder that every executor can reach"
-        )
-    key = sc.applicationId
-    if key not in _LOCAL_ROOTS:
-        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="lakeingest-")
-    return _LOCAL_ROOTS[key]
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def lake_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` keeps what must last: its folder in the lake, or a fresh one if no lake is set."""
+    lake = spark.conf.get(LAKE_SETTING, None)
+    return f"{lake.rstrip('/')}/{job}" if lake else run_dir(spark, job)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

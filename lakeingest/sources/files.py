@@ -8,6 +8,9 @@ and reads each file under its own header.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,21 +29,30 @@ def read_delimited(
 
     ``encoding='windows-1252'`` reads the bytes as ISO-8859-1 and maps
     0x80-0x9F through the code page, since the CSV source does not accept it.
-    The source file of every row is kept in ``source_file``.
+    The source file of every row is kept in ``source_file``.  Files whose
+    headers differ are read apart and joined by column name, NULL where a file
+    lacks the column.
     """
     cp1252 = encoding.lower() in ("windows-1252", "cp1252")
-    reader = (
-        spark.read.option("header", header)
-        .option("sep", sep)
-        .option("encoding", "ISO-8859-1" if cp1252 else encoding)
-        .option("inferSchema", False)
-        .option("recursiveFileLookup", True)
+    find = {"recursiveFileLookup": True} | ({"pathGlobFilter": glob} if glob else {})
+    reader = spark.read.options(header=header, sep=sep, encoding="ISO-8859-1" if cp1252 else encoding, **find)
+    folders = _files_by_header(spark, path, find) if header else [path]
+    parts = [reader.csv(files) for files in folders or [path]]
+    named = []
+    for df in parts:
+        texts = [F.col(f"`{c}`") for c in df.columns]
+        if cp1252:
+            texts = [F.translate(c, CP1252_SOURCE, CP1252_TARGET) for c in texts]
+        names = [c.encode("latin-1").decode("cp1252", "replace") if cp1252 else c for c in df.columns]
+        named.append(df.select(*[t.alias(n) for t, n in zip(texts, names)], F.col("_metadata.file_name").alias("source_file")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+
+
+def _files_by_header(spark: SparkSession, path: str, find: dict) -> list[list[str]]:
+    """The files under ``path``, grouped by first line; only file names reach the caller."""
+    lines = spark.read.options(**find).text(path).where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("seq")
     )
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(path)
-    columns = [
-        (F.translate(F.col(f"`{c}`"), CP1252_SOURCE, CP1252_TARGET) if cp1252 else F.col(f"`{c}`")).alias(c)
-        for c in df.columns
-    ]
-    return df.select(*columns, F.col("_metadata.file_name").alias("source_file"))
+    first = lines.groupBy("file").agg(F.min_by("value", "seq").alias("head"))
+    groups = first.groupBy("head").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files")
+    return [[unquote(f) for f in row["files"]] for row in groups.select("files").collect()]

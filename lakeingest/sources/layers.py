@@ -26,17 +26,6 @@ def create_table_as(df: DataFrame, root: str, layer: str, name: str, partition_b
     return path
 
 
-def write_layer(df: DataFrame, root: str, layer: str, name: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> str:
-    """Write ``df`` into a layer with an explicit save mode."""
-    path = layer_path(root, layer, name)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
-
-
 def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:
     return spark.read.parquet(layer_path(root, layer, name))
 

@@ -104,15 +104,7 @@ def test_best_match_equals_all_pairs_search(spark, data_root, folder):
     got = matching.employer_bank_match(spark, source).toPandas()
     assert diff_frames(got, exact) == ""
     blocked = matching.employer_bank_match_blocked(spark, source).toPandas()
-    assert blocked.employer_name.is_unique
-    assert set(blocked.employer_name) <= set(exact.employer_name)
-    assert len(blocked) >= 0.95 * len(exact)
-    same = blocked.merge(exact, on=list(exact.columns))
-    assert len(same) >= 0.95 * len(exact)
-    assert (blocked.score >= 65).all()
-    keys = {n: py_key(n) for n in blocked.employer_name}
-    for row in blocked.itertuples():
-        assert row.score == py_score(keys[row.employer_name], py_key(row.registry_name))
+    assert diff_frames(blocked, exact) == ""
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
