@@ -1,0 +1,201 @@
+"""The lasting store of enriched complaints, kept apart by month, and the jobs that maintain it.
+
+The enrichment stream appends every micro-batch under ``appended``.  A
+maintenance job writes whole months anew under ``rewritten``, checks them, and
+then adds a version that says which months they replace and up to which batch.
+Readers follow the newest version of each month and add the batches after it,
+so they see a month before or after its rewrite, never in between, and the
+stream can go on appending meanwhile.  Files out of use stay where they are
+until the storage's own retention removes them.  Run one maintenance job at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lakeingest.functions.messages import id_as_bigint
+from lakeingest.streaming.jobs import enrich_stream
+from lakeingest.streaming.sinks import NO_SNAPSHOT, commit_batch, committed, for_each_batch, lay_down, newest_batch
+
+COLUMNS = ("partition", "offset", "id", "name", "value", "enriched_value")
+STORED = "partition int, offset bigint, id string, name string, value string, enriched_value string, month string"
+VERSION_SCHEMA = "version bigint, upto bigint, attempt string, months array<string>"
+CORRECTION_SCHEMA = "partition int, offset bigint, id bigint, enriched_value string, updated_at timestamp, month string"
+REPORT_SCHEMA = "month string, n_rows bigint, n_files_before bigint, n_files_after bigint"
+FILE_BYTES = 128 << 20
+
+
+class StoreCheckError(RuntimeError):
+    """A rewritten month does not hold the rows it is to replace."""
+
+
+def month_of(time: Column) -> Column:
+    """The month of a timestamp in UTC as 'yyyy-MM', whatever the session time zone; 'undated' if it is null."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+    return F.coalesce(F.substring(day.cast("string"), 1, 7), F.lit("undated"))
+
+
+def create_store(spark: SparkSession, store: str) -> None:
+    """Lay down an empty store; an existing one stays as it is."""
+    lay_down(spark, f"{store}/appended")
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(f"{store}/_versions")
+
+
+def append_enriched(rows: DataFrame, store: str, batch_id: int) -> None:
+    """Append enriched records, which carry their ``timestamp``, as one batch of the store."""
+    monthly = rows.select(*COLUMNS, month_of(F.col("timestamp")).alias("month"))
+    commit_batch(monthly, f"{store}/appended", batch_id, ["month"])
+
+
+def start_storing(messages: DataFrame, lookup: Callable[[], DataFrame], store: str, checkpoint: str,
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Enrich every micro-batch of the topic from ``lookup()`` as it is then, and append it to the store."""
+    create_store(messages.sparkSession, store)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_enriched(enrich_stream(batch, lookup(), ("partition", "offset", "timestamp")), store, batch_id)
+
+    return for_each_batch(messages, append, checkpoint, processing_time)
+
+
+@dataclass(frozen=True)
+class View:
+    """The store's rows up to batch ``upto``, with the rewrites known when the view was taken.
+
+    ``rewrites`` maps a month to (attempt, newest batch covered) of its newest
+    rewrite; there are as many as months in the store.
+    """
+
+    store: str
+    upto: int
+    rewrites: dict[str, tuple[str, int]]
+
+    @staticmethod
+    def now(spark: SparkSession, store: str) -> View:
+        upto = newest_batch(spark, f"{store}/appended")
+        log = spark.read.schema(VERSION_SCHEMA).parquet(f"{store}/_versions")
+        newest = log.select(F.explode("months").alias("month"), "version", "attempt", "upto").groupBy("month").agg(
+            F.max_by(F.struct("attempt", "upto"), "version").alias("rewrite")
+        )
+        return View(store, upto, {row["month"]: tuple(row["rewrite"]) for row in newest.collect()})
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        """Stored rows with their month, data file and its size.
+
+        The conditions on batch, attempt and month concern folders alone, so
+        Spark does not open files out of use.
+        """
+        covered = _by_month({month: upto for month, (_, upto) in self.rewrites.items()}, NO_SNAPSHOT)
+        attempt = _by_month({month: attempt for month, (attempt, _) in self.rewrites.items()}, "")
+        file = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("file_size")]
+        appended = (
+            spark.read.schema(f"{STORED}, batch_id bigint, attempt string").parquet(f"{self.store}/appended")
+            .where((F.col("batch_id") > covered) & (F.col("batch_id") <= self.upto))
+            .select(*COLUMNS, "month", *file, "batch_id", "attempt")
+            .join(committed(spark, f"{self.store}/appended"), ["batch_id", "attempt"], "left_semi")
+            .drop("batch_id", "attempt")
+        )
+        if not self.rewrites:
+            return appended
+        rewritten = spark.read.schema(f"{STORED}, attempt string").parquet(f"{self.store}/rewritten")
+        return appended.unionByName(rewritten.where(F.col("attempt") == attempt).select(*COLUMNS, "month", *file))
+
+
+def _by_month(values: dict, default: object) -> Column:
+    """The value given for the row's month, else ``default``."""
+    if not values:
+        return F.lit(default)
+    pairs = F.create_map(*[F.lit(part) for pair in values.items() for part in pair])
+    return F.coalesce(F.try_element_at(pairs, F.col("month")), F.lit(default))
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """All enriched records, with their ``month``."""
+    return View.now(spark, store).rows(spark).drop("file", "file_size")
+
+
+def _month_facts(rows: DataFrame, compared: Sequence[str]) -> dict[str, tuple[int, int, int, int]]:
+    """Per month: its rows, a sum of hashes over ``compared``, its data files and their bytes."""
+    digest = F.sum(F.xxhash64(*compared).cast("decimal(20,0)"))
+    files = rows.groupBy("month", "file", "file_size").agg(F.count(F.lit(1)).alias("n"), digest.alias("digest"))
+    months = files.groupBy("month").agg(F.sum("n"), F.sum("digest"), F.count(F.lit(1)), F.sum("file_size"))
+    return {row[0]: tuple(int(value) for value in row[1:]) for row in months.collect()}
+
+
+def _rewrite(spark: SparkSession, view: View, rows: DataFrame, facts: dict, n_files: dict[str, int],
+             compared: Sequence[str]) -> dict:
+    """Write ``rows`` as the new content of the months of ``n_files``, at most so many files each.
+
+    The months take effect only after row counts and hashes over ``compared``
+    equal ``facts``.  Returns the facts of the new files.
+    """
+    attempt = f"a{uuid.uuid4().hex}"
+    part = F.pmod(F.xxhash64("partition", "offset"), _by_month(n_files, 1))
+    dealt = rows.select(*COLUMNS, "month").repartition("month", part)
+    dealt.write.partitionBy("month").parquet(f"{view.store}/rewritten/attempt={attempt}")
+    latest = View(view.store, NO_SNAPSHOT, {month: (attempt, view.upto) for month in n_files})
+    written = _month_facts(latest.rows(spark), compared)
+    for month in n_files:
+        if written.get(month, ())[:2] != facts[month][:2]:
+            raise StoreCheckError(f"month {month} would change from {facts[month]} to {written.get(month)}")
+    log = spark.read.schema(VERSION_SCHEMA).parquet(f"{view.store}/_versions")
+    version = (log.agg(F.max("version")).first()[0] or 0) + 1
+    entry = spark.createDataFrame([(version, view.upto, attempt, sorted(n_files))], VERSION_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{view.store}/_versions")
+    return written
+
+
+def compact_store(spark: SparkSession, store: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Rewrite months of many small files into files of about ``file_bytes``, without changing a row.
+
+    Months that would not get fewer files are left alone.  Returns one row per
+    month: (month, n_rows, n_files_before, n_files_after).
+    """
+    view = View.now(spark, store)
+    before = _month_facts(view.rows(spark), COLUMNS)
+    fewer = {month: -(-size // file_bytes) for month, (_, _, n, size) in before.items() if -(-size // file_bytes) < n}
+    after = dict(before)
+    if fewer:
+        after |= _rewrite(spark, view, view.rows(spark).where(F.col("month").isin(*fewer)), before, fewer, COLUMNS)
+    report = [(month, after[month][0], before[month][2], after[month][2]) for month in sorted(before)]
+    return spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def backfill_store(spark: SparkSession, store: str, lookup: DataFrame, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Bring every stored ``enriched_value`` up to date with ``lookup``.
+
+    Returns the rows that changed: (partition, offset, id bigint, the new
+    enriched_value, the lookup row's updated_at), repeated records repeated.
+    They are also kept in the store's ``corrections``.  Only months with such
+    rows are rewritten.
+    """
+    view = View.now(spark, store)
+    stored = view.rows(spark).withColumn("number", id_as_bigint(F.col("id")))
+    info = lookup.select(
+        F.col("id").alias("number"), F.col("enriched_value").cast("string").alias("current"), "updated_at"
+    )
+    stale = stored.join(info, "number", "left").where(~F.col("enriched_value").eqNullSafe(F.col("current")))
+    path = f"{store}/corrections/{uuid.uuid4().hex}"
+    stale.select(
+        "partition", "offset", F.col("number").alias("id"), F.col("current").alias("enriched_value"), "updated_at", "month"
+    ).write.parquet(path)
+    corrections = spark.read.schema(CORRECTION_SCHEMA).parquet(path)
+    months = [row["month"] for row in corrections.select("month").distinct().collect()]
+    if months:
+        # One value per id: all stored records of a complaint get the same.
+        values = corrections.groupBy(F.col("id").alias("number")).agg(F.first("enriched_value").alias("current"))
+        within = stored.where(F.col("month").isin(*months))
+        updated = within.join(values.withColumn("corrected", F.lit(True)), "number", "left").withColumn(
+            "enriched_value", F.when(F.col("corrected"), F.col("current")).otherwise(F.col("enriched_value"))
+        )
+        others = [name for name in COLUMNS if name != "enriched_value"]
+        facts = _month_facts(within, others)
+        n_files = {month: min(facts[month][2], -(-facts[month][3] // file_bytes)) for month in months}
+        _rewrite(spark, view, updated, facts, n_files, others)
+    return corrections.drop("month")
