@@ -2,7 +2,8 @@
 
 Two texts are alike by the character n-grams of several lengths that occur in
 both (a blended spectrum of presence, not counts), normalised by how many each
-has.  Kernel ridge regression, one per language against the rest, runs on the
+has.  Long texts are looked at in pieces, and the average over all pieces counts:
+as a whole they would have nearly every n-gram, whatever their language.  Kernel ridge regression, one per language against the rest, runs on the
 kernel values with a set of landmark texts (the Nyström approximation).
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,28 +23,47 @@ from lakeingest.llm.ngrams import hashed_features
 
 ORDERS = (1, 2, 3, 4)
 BITS = 14
+# The n-grams of a piece fill a quarter of the slots at most.
+PIECE_CHARS = 1 << BITS - 4
 SLICE_BYTES = 1 << 20
 BLOCK_ROWS = 128
 UNDETERMINED = "und"
 
 
-def _presence(texts: list[str]) -> Iterator[np.ndarray]:
-    """Blocks of unit rows, a row per text: which hashed n-grams occur in it."""
-    for start in range(0, len(texts), BLOCK_ROWS):
-        block = [t.lower() for t in texts[start : start + BLOCK_ROWS]]
-        present = np.zeros((len(block), 1 << BITS), np.float32)
-        for owner, slots in hashed_features(block, ORDERS, BITS, words=False, across_words=True):
+def _pieces(texts: list[str]) -> Iterator[tuple[int, float, str]]:
+    """(text number, share of the text, piece), the pieces of a text being about equally long.
+
+    A piece runs on into the next, so that every n-gram is whole in one of them.
+    """
+    for number, text in enumerate(texts):
+        text = text.lower()
+        count = -(-len(text) // PIECE_CHARS) or 1
+        for i in range(count):
+            start, end = len(text) * i // count, len(text) * (i + 1) // count
+            yield number, 1 / count, text[start : end + max(ORDERS) - 1]
+
+
+def _presence(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of (text numbers, rows), a row per piece: which hashed n-grams occur in it, as a unit row times its share."""
+    for block in batched(_pieces(texts), BLOCK_ROWS):
+        numbers, shares, pieces = zip(*block)
+        present = np.zeros((len(pieces), 1 << BITS), np.float32)
+        for owner, slots in hashed_features(pieces, ORDERS, BITS, words=False, across_words=True):
             present[owner, slots] = 1
-        yield present / np.sqrt(np.maximum(present.sum(axis=1, keepdims=True), 1))
+        present *= (np.array(shares, np.float32) / np.sqrt(np.maximum(present.sum(axis=1), 1)))[:, None]
+        yield np.array(numbers), present
 
 
 def _kernel(texts: list[str], landmarks: np.ndarray) -> np.ndarray:
-    return np.concatenate([rows @ landmarks.T for rows in _presence(texts)] or [np.zeros((0, len(landmarks)), np.float32)])
+    kernel = np.zeros((len(texts), len(landmarks)), np.float32)
+    for numbers, rows in _presence(texts):
+        np.add.at(kernel, numbers, rows @ landmarks.T)
+    return kernel
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``landmarks`` has a unit row per landmark text, ``weights`` a column per entry of ``languages``."""
+    """``landmarks`` has a row per landmark text, the average of its pieces, ``weights`` a column per entry of ``languages``."""
 
     landmarks: np.ndarray
     weights: np.ndarray
@@ -108,17 +129,15 @@ def train_language(
     )
     sample = usable.join(F.broadcast(chosen.select("id", "turn", "lang")), ["id", "lang"])
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in bounded_slices(batches, "text", SLICE_BYTES):
-            found = [np.flatnonzero(row).astype(np.int32) for rows in _presence(part.column(0).to_pylist()) for row in rows]
-            yield pa.record_batch([pa.array(found, pa.list_(pa.int32()))], ["slots"])
-
-    first = sample.orderBy("turn", "lang", "id").limit(max_landmarks).select("text").mapInArrow(slots, "slots array<int>")
-    marks = [row["slots"] for row in first.toArrow().to_pylist()]
-    landmarks = np.zeros((len(marks), 1 << BITS), np.float32)
-    for row, found in zip(landmarks, marks):
-        row[found] = len(found) ** -0.5
-    if not marks:
+            for text in part.column(0).to_pylist():
+                average = sum(rows.sum(axis=0) for _, rows in _presence([text]))
+                yield pa.record_batch([pa.array([average], pa.list_(pa.float32()))], ["row"])
+
+    first = sample.orderBy("turn", "lang", "id").limit(max_landmarks).select("text").mapInArrow(averages, "row array<float>")
+    landmarks = first.toArrow().column("row").combine_chunks().flatten().to_numpy().reshape(-1, 1 << BITS)
+    if not len(landmarks):
         return LanguageModel(landmarks, np.zeros((0, 0), np.float32), ())
 
     def kernel_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,5 +151,5 @@ def train_language(
     languages = tuple(sorted(set(langs.tolist())))
     targets = (langs[:, None] == np.array(languages)[None, :]).astype(float)
     among = (landmarks @ landmarks.T).astype(float)
-    system = kernel.T @ kernel + ridge * len(langs) * among + 1e-8 * np.eye(len(marks))
+    system = kernel.T @ kernel + ridge * len(langs) * among + 1e-8 * np.eye(len(landmarks))
     return LanguageModel(landmarks, np.linalg.solve(system, kernel.T @ targets).astype(np.float32), languages)
