@@ -13,9 +13,8 @@ from lakeingest.llm import bpe, language, packing, quality, simhash, substrings
 from lakeingest.llm.queries import END_OF_DOCUMENT, tokenizer_file
 from lakeingest.session import read_table, run_dir
 
-# Below this a text counts as poor, or as being in none of the learned languages.
+# Below this a text counts as poor.
 LEAST_QUALITY = 0.5
-LEAST_LANGUAGE_SCORE = 0.1
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -25,9 +24,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters or in none of the corpus's languages."""
+    """Drop documents without letters or in a script that none of the corpus's languages uses, however short or long."""
     model = language.train_language(docs)
-    return docs.where(model.classifier()(F.col("text"))["score"] >= LEAST_LANGUAGE_SCORE)
+    return docs.where(model.classifier()(F.col("text"))["lang"] != language.UNDETERMINED)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -9,8 +9,11 @@ kernel values with a set of landmark texts (the Nyström approximation).
 
 from __future__ import annotations
 
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -61,28 +64,47 @@ def _kernel(texts: list[str], landmarks: np.ndarray) -> np.ndarray:
     return kernel
 
 
+@lru_cache(maxsize=None)
+def _script(letter: str) -> str:
+    """The script a letter belongs to: the first word of its Unicode name."""
+    return unicodedata.name(unicodedata.normalize("NFKC", letter)[0], "").partition(" ")[0]
+
+
+def _scripts(text: str | None) -> list[str]:
+    """The script of each distinct letter of a text."""
+    return [_script(c) for c in set(text or "") if c.isalpha()]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """``landmarks`` has a row per landmark text, the average of its pieces, ``weights`` a column per entry of ``languages``."""
+    """``landmarks`` has a row per landmark text, the average of its pieces, ``weights`` a column per entry of ``languages``.
+
+    ``scripts`` are those in which the languages are written.
+    """
 
     landmarks: np.ndarray
     weights: np.ndarray
     languages: tuple[str, ...]
+    scripts: frozenset[str]
 
     def classifier(self):
         """A column function from text to struct(lang string, score double).
 
         The language with the highest regression value wins, ties to the
         smaller name; the score is that value brought into 0 to 1.  Null texts,
-        texts without a letter, and every text if nothing was learned, are
-        ``und`` with score 0.
+        texts without a letter, texts most of whose distinct letters are of
+        other scripts than the languages', and every text if nothing was
+        learned, are ``und`` with score 0.  The score falls with the number of
+        distinct n-grams, so it does not tell whether a short text is in none
+        of the languages.
         """
 
         def judge(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
             values = _kernel([t or "" for t in texts], self.landmarks) @ self.weights
             best = values.argmax(axis=1)
             scores = np.clip(values[np.arange(len(texts)), best].astype(float), 0, 1)
-            known = [t is not None and any(map(str.isalpha, t)) for t in texts]
+            letters = [[s in self.scripts for s in _scripts(t)] for t in texts]
+            known = [bool(own) and 2 * sum(own) >= len(own) for own in letters]
             return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)], np.where(known, scores, 0.0)
 
         @F.arrow_udf("struct<lang: string, score: double>")
@@ -138,18 +160,24 @@ def train_language(
     first = sample.orderBy("turn", "lang", "id").limit(max_landmarks).select("text").mapInArrow(averages, "row array<float>")
     landmarks = first.toArrow().column("row").combine_chunks().flatten().to_numpy().reshape(-1, 1 << BITS)
     if not len(landmarks):
-        return LanguageModel(landmarks, np.zeros((0, 0), np.float32), ())
+        return LanguageModel(landmarks, np.zeros((0, 0), np.float32), (), frozenset())
 
     def kernel_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in bounded_slices(batches, "text", SLICE_BYTES):
-            rows = _kernel(part.column(0).to_pylist(), landmarks)
-            yield pa.record_batch([pa.array(list(rows), pa.list_(pa.float32())), part.column(1)], ["row", "lang"])
+            texts = part.column(0).to_pylist()
+            rows = pa.array(list(_kernel(texts, landmarks)), pa.list_(pa.float32()))
+            scripts = pa.array([sorted(set(_scripts(t))) for t in texts], pa.list_(pa.string()))
+            yield pa.record_batch([rows, part.column(1), scripts], ["row", "lang", "scripts"])
 
-    rows = sample.select("text", "lang").mapInArrow(kernel_rows, "row array<float>, lang string").toArrow()
+    rows = sample.select("text", "lang").mapInArrow(kernel_rows, "row array<float>, lang string, scripts array<string>").toArrow()
     langs = np.array(rows.column("lang").to_pylist())
     kernel = rows.column("row").combine_chunks().flatten().to_numpy().reshape(len(langs), -1).astype(float)
     languages = tuple(sorted(set(langs.tolist())))
+    # A script that fewer than a twentieth of a language's texts have is taken for quotations.
+    texts = Counter(langs.tolist())
+    used = Counter((lang, s) for lang, own in zip(langs.tolist(), rows.column("scripts").to_pylist()) for s in own)
+    scripts = frozenset(s for (lang, s), count in used.items() if 20 * count >= texts[lang])
     targets = (langs[:, None] == np.array(languages)[None, :]).astype(float)
     among = (landmarks @ landmarks.T).astype(float)
     system = kernel.T @ kernel + ridge * len(langs) * among + 1e-8 * np.eye(len(landmarks))
-    return LanguageModel(landmarks, np.linalg.solve(system, kernel.T @ targets).astype(np.float32), languages)
+    return LanguageModel(landmarks, np.linalg.solve(system, kernel.T @ targets).astype(np.float32), languages, scripts)

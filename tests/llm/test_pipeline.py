@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -12,3 +14,14 @@ def test_stages_keep_columns_and_end_in_full_sequences(spark, data_root):
         left = docs.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, source)
     assert packed.select("doc_id").distinct().count() == left
+
+
+def test_one_word_documents_are_in_a_known_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "lang", "text")
+    words = docs.select((-F.col("doc_id") - 1).alias("doc_id"), "lang", F.regexp_extract("text", r"\b\p{L}{1,6}\b", 0).alias("text"))
+    words = words.where("text != ''")
+    # Made up for the test: a word and a long text in another script, and a text without letters.
+    others = spark.createDataFrame([(10**9, None, "слово"), (10**9 + 1, None, "много разных слов " * 300), (10**9 + 2, None, "12 %")], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(words).unionByName(others), "")
+    assert kept.where("doc_id < 0").count() == words.count() > 100
+    assert kept.where("doc_id >= 1000000000").count() == 0
