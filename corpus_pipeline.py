@@ -30,10 +30,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, width=4, radius=4)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of every group of near duplicates, the one with the smallest id.
+
+    A document without an id stays only if no document of its group has one, and
+    then one of them stays.  Of rows that share an id one stays too, unless their
+    texts belong to different groups.
+    """
+    path = run_dir(spark, "numbered_documents")
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    numbered = spark.read.parquet(path)  # stored, so that a row keeps its number
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(numbered.select(place.alias("place"), "doc.text"), "place", width=4, radius=4)
+    first = groups.where(F.col("place.row") == F.col("component_id.row")).select("place.row")
+    return numbered.join(first, "row", "left_semi").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -25,3 +25,12 @@ def test_one_word_documents_are_in_a_known_language(spark, data_root):
     kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(words).unionByName(others), "")
     assert kept.where("doc_id < 0").count() == words.count() > 100
     assert kept.where("doc_id >= 1000000000").count() == 0
+
+
+def test_one_of_each_group_stays_with_missing_and_repeated_ids(spark):
+    texts = {name: " ".join(f"{name}{i}" for i in range(60)) for name in "abcde"}
+    ids = [(None, "a"), (None, "b"), (2, "b"), (3, "b"), (None, "c"), (None, "c"), (5, "d"), (5, "d"), (5, "e")]
+    docs = spark.createDataFrame([(i, texts[name], name) for i, name in ids], "doc_id long, text string, row string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((r["row"], r["doc_id"]) for r in kept.collect()) == [("a", None), ("b", 2), ("c", None), ("d", 5), ("e", 5)]
