@@ -46,11 +46,17 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Remove passages that an earlier document has, and documents of which nothing is left."""
-    kept = substrings.remove_repeats(docs, window=50, carry=("lang", "source"))
+    """Remove passages that an earlier document has, and documents of which nothing is left.
+
+    ``n_chars`` is counted anew; all other columns stay as they are.
+    """
+    # Under names of their own, so that none clashes with the counts of words.
+    others = {c: f"other{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "n_chars")}
+    renamed = docs.select("doc_id", "text", *[F.col(c).alias(other) for c, other in others.items()])
+    kept = substrings.remove_repeats(renamed, window=50, carry=tuple(others.values()))
     emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_words"))
     whole = kept.where(~emptied).withColumn("n_chars", F.length("text").cast("long"))
-    return whole.select(*[c for c in docs.columns if c in whole.columns])
+    return whole.select(*[F.col(others.get(c, c)).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -34,3 +34,12 @@ def test_one_of_each_group_stays_with_missing_and_repeated_ids(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r["row"], r["doc_id"]) for r in kept.collect()) == [("a", None), ("b", 2), ("c", None), ("d", 5), ("e", 5)]
+
+
+def test_repeated_passages_leave_all_other_columns(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, passage, "x", 7, [1, 2]), (2, f"{passage} end", "y", 8, None), (3, passage, "z", 9, [])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed string, n_words int, tags array<int>")
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert sorted(map(tuple, kept.collect())) == [rows[0], (2, "end", "y", 8, None)]
