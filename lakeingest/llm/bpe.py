@@ -15,6 +15,7 @@ import re
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import repeat
 
 import numpy as np
@@ -28,6 +29,8 @@ from lakeingest.llm.arrow_text import bounded_slices
 SLICE_BYTES = 1 << 20
 MEMO_WORDS = 300_000
 MEMO_PIECES = 500_000
+LONG_SYMBOLS = 100
+PUSHED_CHARACTERS = 1 << 12
 _NEVER = 1 << 60
 # Python takes these for white space, Unicode and the tokenizer file's pattern do not.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -71,6 +74,8 @@ class Merges:
 
     def apply(self, symbols: list[int]) -> list[int]:
         """Merge neighbours in order of rank, the leftmost first, until none is left to merge."""
+        if len(symbols) > LONG_SYMBOLS:
+            return self._apply_to_many(symbols)
         ranks, results = self.ranks, self.results
         pairs = list(map(ranks.get, zip(symbols, symbols[1:]), repeat(_NEVER)))
         while pairs:
@@ -86,6 +91,28 @@ class Merges:
                 pairs[i - 1] = ranks.get((symbols[i - 1], symbols[i]), _NEVER)
         return symbols
 
+    def _apply_to_many(self, symbols: list[int]) -> list[int]:
+        """``apply`` with a heap of the possible merges, whose cost hardly depends on the number of symbols."""
+        ranks, count = self.ranks, len(symbols)
+        before, after = list(range(-1, count - 1)), list(range(1, count + 1))
+        waiting = [(ranks[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+        heapify(waiting)
+        while waiting:
+            rank, i = heappop(waiting)
+            right = after[i]
+            # A merge is out of date if one of its symbols has been merged since.
+            if symbols[i] < 0 or right >= count or ranks.get((symbols[i], symbols[right])) != rank:
+                continue
+            symbols[i], symbols[right] = self.results[rank], -1
+            after[i] = following = after[right]
+            if following < count:
+                before[following] = i
+                if (found := ranks.get((symbols[i], symbols[following]))) is not None:
+                    heappush(waiting, (found, i))
+            if before[i] >= 0 and (found := ranks.get((symbols[before[i]], symbols[i]))) is not None:
+                heappush(waiting, (found, before[i]))
+        return [symbol for symbol in symbols if symbol >= 0]
+
 
 class WordEncoder:
     """Encodes one word that arrives in pieces; holds no more than a few times the lookahead."""
@@ -149,9 +176,12 @@ class WordTokenizer:
         self.pieces, self.words = Memo(self._piece, MEMO_PIECES), Memo(self._word, MEMO_WORDS)
 
     def _piece(self, piece: str) -> bytes:
-        encoder = WordEncoder(self.merges)
-        tokens = [*encoder.push(piece.encode().decode("latin-1").translate(self.characters)), *encoder.finish()]
-        return array("i", tokens).tobytes()
+        encoder, tokens = WordEncoder(self.merges), array("i")
+        for start in range(0, len(piece), PUSHED_CHARACTERS):
+            part = piece[start : start + PUSHED_CHARACTERS]
+            tokens.extend(encoder.push(part.encode().decode("latin-1").translate(self.characters)))
+        tokens.extend(encoder.finish())
+        return tokens.tobytes()
 
     def _word(self, word: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.pattern.findall(word)))

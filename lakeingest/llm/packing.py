@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -27,11 +29,15 @@ POOL_BYTES = 4 << 20
 # numbers, other signs, and white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern looks back over white space and fails on runs of several 100,000 characters.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
+
 
 class ByteTokenizer:
     """Texts to little-endian 32-bit token ids by a byte-level tokenizer file.
 
-    The file's special tokens written in a text keep their ids.
+    The file's special tokens written in a text keep their ids, or count as
+    ordinary text where ``special`` is false.
     """
 
     def __init__(self, file: dict) -> None:
@@ -41,9 +47,23 @@ class ByteTokenizer:
             bytes(bytes_of[c] for c in token): number for token, number in file["model"]["vocab"].items() if token not in special
         }
         self.encoding = tiktoken.Encoding("file", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.special = tuple(special)
+
+    def ids(self, text: str, special: bool = True) -> list[int]:
+        plain = self.encoding.encode_ordinary if not special else partial(self.encoding.encode, allowed_special="all")
+        if len(text) < 10_000 or not (runs := list(LONG_SPACE.finditer(text))):
+            return plain(text)
+        found, done = [], 0
+        for run in runs:
+            # A long run is merged as one piece; its last character belongs to what follows.
+            last = run.end() == len(text) or (special and text.startswith(self.special, run.end()))
+            end = run.end() if last else run.end() - 1
+            found += plain(text[done : run.start()]) + self.encoding._encode_single_piece(text[run.start() : end])
+            done = end
+        return found + plain(text[done:])
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        return np.array(self.ids(text), "<u4").tobytes()
 
 
 class Packer:
