@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeingest.llm import bpe, embedding_groups, language, packing, quality, sharding, simhash, substrings, topk, warc
+from lakeingest.llm import bpe, embedding_groups, exact_copies, language, packing, quality, sharding, simhash, substrings, topk, warc
 from lakeingest.session import read_table, run_dir
 
 GOOD_SCORE = 0.7
@@ -45,6 +45,12 @@ def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
     return named.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def equal_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group documents that are equal apart from white space, and name the one of each group that stays."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", exact_copies.content_digest("text").alias("text_sha256"))
+    return exact_copies.exact_copies(docs, carry=("text_sha256",))
+
+
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint every document and group those that differ in at most four bits."""
     found = simhash.near_duplicates(read_table(spark, source_dir, "documents"), width=4, radius=4)
