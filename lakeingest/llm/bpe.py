@@ -29,6 +29,7 @@ from lakeingest.llm.arrow_text import bounded_slices
 SLICE_BYTES = 1 << 20
 MEMO_WORDS = 300_000
 MEMO_PIECES = 500_000
+LONGEST_KEPT = 200
 LONG_SYMBOLS = 100
 PUSHED_CHARACTERS = 1 << 12
 _NEVER = 1 << 60
@@ -143,7 +144,7 @@ class WordEncoder:
 
 
 class Memo(dict):
-    """Results of a function on strings, forgotten when there are more than ``most``."""
+    """Results of a function on strings, forgotten when there are more than ``most``.  Long strings are never kept."""
 
     def __init__(self, find: Callable[[str], bytes], most: int) -> None:
         super().__init__()
@@ -151,6 +152,8 @@ class Memo(dict):
 
     def __missing__(self, key: str) -> bytes:
         found = self.find(key)
+        if len(key) > LONGEST_KEPT:
+            return found
         if len(self) >= self.most:
             self.clear()
         self[key] = found

@@ -39,8 +39,7 @@ def content_digest(text: str) -> Column:
     return digest(F.col(text).cast("binary"))
 
 
-@F.arrow_udf("struct<length: long, start: long>")
-def _outline(texts: pa.Array) -> pa.Array:
+def _outlines(texts: pa.Array) -> pa.Array:
     contents = [_content(text) for text in texts]
     starts = np.fromiter((xxhash.xxh64_intdigest(c[:START_BYTES]) for c in contents), np.uint64, len(contents))
     lengths = pa.array(map(len, contents), pa.int64())
@@ -53,7 +52,8 @@ def _shared_outlines(docs: DataFrame, text_col: str) -> np.ndarray:
     The bits have a fixed size.  Slots that different outlines share only cause
     a few texts to be hashed that turn out to stand alone.
     """
-    outlines = docs.select(_outline(F.col(text_col).cast("binary")).alias("outline")).select("outline.*")
+    outline = F.arrow_udf(_outlines, "struct<length: long, start: long>")
+    outlines = docs.select(outline(F.col(text_col).cast("binary")).alias("outline")).select("outline.*")
     shared = outlines.groupBy("length", "start").count().where("count > 1")
     slot = F.pmod(F.col("length").bitwiseXOR(F.col("start")), F.lit(1 << SLOT_BITS))
     octets = shared.select(slot.alias("slot")).groupBy(F.shiftright("slot", 3).alias("octet"))

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeingest.llm import bpe, embedding_groups, exact_copies, language, packing, quality, sharding, simhash, substrings, topk, warc
+from lakeingest.llm import alignment, bpe, embedding_groups, exact_copies, language, packing, quality, sharding, simhash, substrings, topk, warc
 from lakeingest.session import read_table, run_dir
 
 GOOD_SCORE = 0.7
@@ -86,6 +86,14 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Link the tokens of two vocabularies in every document, and count the links that are typical of the corpus."""
+    docs = read_table(spark, source_dir, "documents")
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return alignment.align_tokenizers(docs, bpe.load_tokenizer(tokenizer_file("byte_bpe_50k.json")), model)
+
+
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to web archives, repeated payloads as revisits, and read the archives back.
 
