@@ -92,3 +92,8 @@ def read_load_log(spark: SparkSession, lake: str) -> DataFrame:
 def read_raw(spark: SparkSession, lake: str, table: str) -> DataFrame:
     """All rows loaded so far into a raw table."""
     return read_appended(spark, f"{lake}/raw/{table}")
+
+
+def read_quarantine(spark: SparkSession, lake: str) -> DataFrame:
+    """All lines rejected so far, each with its file, number, text and reason."""
+    return read_appended(spark, f"{lake}/quarantine")
