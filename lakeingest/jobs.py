@@ -5,11 +5,12 @@ from __future__ import annotations
 from inspect import isfunction, signature
 
 from lakeingest.plans import (
-    complaints, delivery, etl, landing, matching, messages, quality, rankings, registry, reviews,
+    complaints, delivery, etl, institutions, landing, matching, messages, quality, rankings, registry, reviews,
 )
+from lakeingest.streaming import gate, replay
 from lakeingest.streaming import jobs as streaming
 
-MODULES = (complaints, delivery, etl, landing, matching, messages, quality, rankings, registry, reviews, streaming)
+MODULES = (complaints, delivery, etl, institutions, landing, matching, messages, quality, rankings, registry, reviews, streaming, gate, replay)
 
 JOBS = {
     name: function

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,6 +140,30 @@ def evaluate_rules(spark: SparkSession, df: DataFrame | None, rules: list[Rule])
     return report
 
 
+def evaluate_rules_per_group(df: DataFrame, rules: list[Rule], group_col: str) -> DataFrame:
+    """One report row per rule and value of ``group_col``, each group judged by its own rows alone.
+
+    All row-level rules are counted in one grouped aggregate; every primary-key
+    rule adds one on (group, key).  The report starts with ``group_col``.
+    """
+    columns = set(df.columns)
+    keys = [r for r in rules if r.rule == "primary_key" and r.column_name in columns]
+    structs = [
+        _report_row(
+            r, F.count(F.lit(1)), _unexpected(r, column_named(r.column_name), df.schema[r.column_name].dataType)
+            if r.column_name in columns else F.lit(None)
+        )
+        for r in rules if r not in keys
+    ]
+    empty = df.sparkSession.createDataFrame([], StructType([df.schema[group_col], *REPORT_SCHEMA]))
+    parts = [df.groupBy(group_col).agg(F.array(*structs).alias("report")).select(group_col, F.inline("report"))] if structs else [empty]
+    for r in keys:
+        values = df.groupBy(group_col, column_named(r.column_name).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = F.when(F.col("_key").isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(0)
+        parts.append(values.groupBy(group_col).agg(_report_row(r, F.sum("_n"), F.sum(repeated)).alias("r")).select(group_col, "r.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def evaluate_suite(spark: SparkSession, tables: dict[str, DataFrame | None], rules: list[Rule]) -> DataFrame:
     """Evaluate every rule against the table it names; every rule runs even after another fails."""
     by_table: dict[str, list[Rule]] = {}
@@ -152,13 +177,13 @@ def evaluate_suite(spark: SparkSession, tables: dict[str, DataFrame | None], rul
 
 
 class QualityGateError(ValueError):
-    """Raised when a validated table fails a rule; carries the report rows."""
+    """Raised when a validated table, or the named dataset, fails a rule; carries the report rows."""
 
-    def __init__(self, failed: list, report_path: str | None = None):
+    def __init__(self, failed: list, report_path: str | None = None, dataset: str | None = None):
         self.failed = failed
         self.report_path = report_path
         names = ", ".join(f"{r['rule']}({r['column_name']})" for r in failed)
-        super().__init__(f"quality gate failed: {names}")
+        super().__init__(f"quality gate failed{f' for {dataset}' if dataset else ''}: {names}")
 
 
 def quality_gate(spark: SparkSession, df: DataFrame, rules: list[Rule]) -> DataFrame:

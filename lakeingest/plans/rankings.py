@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -271,8 +272,7 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     Merging the same rows again publishes equal rows.
     """
     keyed, bad = split_null_keys(incoming)
-    version = uuid.uuid4().hex
-    store_quarantine(bad, lake_root, f"reclamacoes_null_key/{version}")
+    store_quarantine(bad, lake_root, f"reclamacoes_null_key/{uuid.uuid4().hex}")
     table_root = _table_root(lake_root)
     manifest = _latest_manifest(spark, table_root)
     # The years a publication touches: a handful of values, bounded by the calendar.
@@ -281,14 +281,71 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     previous = [year for year in touched if year in manifest]
     if previous:
         rows = _read_years(spark, {year: manifest[year] for year in previous}).unionByName(rows)
+    years = _publish_years(spark, current_rankings(rows), touched, manifest, table_root)
+    return _read_years(spark, years) if years else rows
+
+
+def _publish_years(spark: SparkSession, rows: DataFrame, written: list[int], manifest: dict[int, str], table_root: str) -> dict[int, str]:
+    """Store ``rows``, all those of the years ``written``, as a new version, and name it for these years in the manifest."""
+    version = uuid.uuid4().hex
     folder = f"{table_root}/_v/{version}"
-    current_rankings(rows).write.mode("errorifexists").partitionBy("ano").parquet(folder)
-    years = {**manifest, **{year: f"{folder}/ano={year}" for year in touched}}
+    rows.write.mode("errorifexists").partitionBy("ano").parquet(folder)
+    years = {**manifest, **{year: f"{folder}/ano={year}" for year in written}}
     entry = spark.createDataFrame([(version, years, None)], MANIFEST_SCHEMA).withColumn(
         "published_at", F.current_timestamp()
     )
     entry.write.mode("append").parquet(f"{table_root}/_manifest")
-    return _read_years(spark, years) if years else rows
+    return years
+
+
+def replace_years(spark: SparkSession, rankings: DataFrame, lake_root: str, arrived_since: datetime) -> DataFrame:
+    """Replace the years for which publications arrived since a given time by what all ``rankings`` say of them.
+
+    Only the rows of those years are read from ``rankings``; the files of all
+    other years stay as they are.  Readers see a year either before or after.
+    Returns a row per stored year: (ano, replaced, n_before, n_after, n_new,
+    n_changed), the last two counting keys that the year lacked, and keys whose
+    row differs in any column.
+    """
+    keyed, _ = split_null_keys(rankings)
+    arrived = keyed.where(F.col("loaded_at") >= F.lit(arrived_since)).select("ano").distinct()
+    touched = sorted(row["ano"] for row in arrived.collect())  # few values, bounded by the calendar
+    table_root = _table_root(lake_root)
+    before = _latest_manifest(spark, table_root)
+    after = _publish_years(spark, current_rankings(keyed.where(F.col("ano").isin(touched))), touched, before, table_root)
+    others = [c for c in RANKING_TABLE_COLUMNS if c not in RANKING_KEY]
+
+    def side(years: dict[int, str], name: str) -> DataFrame:
+        if not years:
+            return spark.createDataFrame([], keyed.select(*RANKING_KEY).schema).withColumn(name, F.struct(*[F.lit(None).alias(c) for c in others]))
+        return _read_years(spark, years).select(*RANKING_KEY, F.struct(*others).alias(name))
+
+    old, new = F.col("old").isNotNull(), F.col("new").isNotNull()
+    differs = reduce(Column.__or__, [~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in others])
+    compared = side({year: path for year, path in before.items() if year in touched}, "old").join(
+        side({year: after[year] for year in touched}, "new"), list(RANKING_KEY), "full"
+    )
+    counts = compared.groupBy("ano").agg(
+        F.lit(True).alias("replaced"), F.count_if(old).alias("n_before"), F.count_if(new).alias("n_after"),
+        F.count_if(new & ~old).alias("n_new"), F.count_if(new & old & differs).alias("n_changed"),
+    )
+    kept = {year: path for year, path in before.items() if year not in touched}
+    if not kept:
+        return counts
+    same, none = F.count(F.lit(1)), F.lit(0).cast("bigint")
+    return counts.unionByName(_read_years(spark, kept).groupBy("ano").agg(
+        F.lit(False).alias("replaced"), same.alias("n_before"), same.alias("n_after"), none.alias("n_new"), none.alias("n_changed")
+    ))
+
+
+YEARS_REPLACED_SINCE = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
+
+def ranking_years_replaced(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the rankings known before 2024, then replace the years that later publications are about."""
+    rankings, root = read_table(spark, source_dir, "complaint_rankings"), run_dir(spark, "ranking_years_replaced")
+    upsert_into_lake(spark, rankings.where(F.col("loaded_at") < F.lit(YEARS_REPLACED_SINCE)), root)
+    return replace_years(spark, rankings, root, YEARS_REPLACED_SINCE)
 
 
 RUN_SCHEMA = (
@@ -325,12 +382,16 @@ def merge_year(spark: SparkSession, rankings: DataFrame, lake_root: str, year: i
     spark.createDataFrame([run], RUN_SCHEMA).write.mode("append").parquet(path)
 
 
+def load_years(rankings: DataFrame) -> list[int]:
+    """The calendar years (UTC) in which rows were loaded: few values."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    return sorted(row["year"] for row in rankings.select(F.year(day).alias("year")).distinct().collect())
+
+
 def ranking_merge_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the rankings year by year of loading, each run starting from the table the last one left."""
     rankings, root = read_table(spark, source_dir, "complaint_rankings"), lake_dir(spark, "ranking_merge_runs")
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
-    # Few values, bounded by the calendar.
-    for year in sorted(r["year"] for r in rankings.select(F.year(day).alias("year")).distinct().collect()):
+    for year in load_years(rankings):
         merge_year(spark, rankings, root, year, "complaint_rankings")
     return _run_history(spark, root)[1].drop("inputs", "outputs")
 
@@ -524,3 +585,21 @@ LEFT JOIN (SELECT cnpj, segmento FROM tb) i(cnpj, segmento)
 LEFT JOIN (SELECT nome, cnpj, segmento FROM names) n(nome, cnpj, segmento)
   ON o.cnpj_if IS NULL AND n.nome = regexp_replace({repaired_sql('o.instituicao_financeira')}, ' \\(conglomerado\\)$', '')
 """
+
+
+_KNOWN_BEFORE = COMPLAINT_RANKINGS_UPSERT_SQL.replace(
+    "FROM complaint_rankings", f"FROM (SELECT * FROM complaint_rankings WHERE loaded_at < TIMESTAMPTZ '{YEARS_REPLACED_SINCE}')"
+)
+_DIFFERS = " OR ".join(f"b.{c} IS DISTINCT FROM n.{c}" for c in RANKING_TABLE_COLUMNS if c not in RANKING_KEY)
+
+RANKING_YEARS_REPLACED_SQL = f"""
+WITH b AS ({_KNOWN_BEFORE}), n AS ({COMPLAINT_RANKINGS_UPSERT_SQL}),
+touched AS (SELECT DISTINCT ano FROM n WHERE ano IN (
+  SELECT ano FROM complaint_rankings WHERE loaded_at >= TIMESTAMPTZ '{YEARS_REPLACED_SINCE}'
+  AND cnpj_if IS NOT NULL AND trimestre IS NOT NULL AND categoria IS NOT NULL AND tipo IS NOT NULL))
+SELECT ano, true AS replaced, count(b.cnpj_if) AS n_before, count(n.cnpj_if) AS n_after,
+       count_if(b.cnpj_if IS NULL) AS n_new, count_if(b.cnpj_if IS NOT NULL AND ({_DIFFERS})) AS n_changed
+FROM b FULL JOIN n USING (cnpj_if, ano, trimestre, categoria, tipo) WHERE ano IN (FROM touched) GROUP BY ano
+UNION ALL
+SELECT ano, false, count(*), count(*), 0, 0 FROM b WHERE ano NOT IN (FROM touched) GROUP BY ano
+"""
