@@ -8,6 +8,7 @@ and reads each file under its own header.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from urllib.parse import unquote
 
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from lakeingest.functions.bytes import CP1252_SOURCE, CP1252_TARGET
 
+REJECTED = "_rejected_record"
+
 
 def read_delimited(
     spark: SparkSession,
@@ -48,6 +51,33 @@ def read_delimited(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
+def read_records(spark: SparkSession, path: str, glob: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Comma-separated UTF-8 files whose quoted fields may run over several lines: (records, rejected records).
+
+    All columns are text under their file's header, values exactly as written:
+    line breaks and white space stay, a doubled quote stands for one, an empty
+    field is NULL and an empty quoted field is empty text.  ``source_file`` names
+    the file.  Records with more or fewer fields than the header are rejected:
+    (source_file, first_field, record).  A file is read by one task, since a line
+    break may stand inside a field.  Spark wants both results to be stored or
+    shown with their columns, not only counted.
+    """
+    find = {"recursiveFileLookup": True} | ({"pathGlobFilter": glob} if glob else {})
+    # No text equals the mark for NULL, so that empty text is told from it.
+    layout = {"header": True, "multiLine": True, "escape": '"', "lineSep": "\n", "nullValue": uuid.uuid4().hex, "columnPruning": False}
+    good, bad = [], []
+    for files in _files_by_header(spark, path, find):
+        names = [f"`{c}`" for c in spark.read.options(**layout).csv(files[0]).columns]
+        schema = ", ".join(f"{name} string" for name in (*names, REJECTED))
+        rows = spark.read.schema(schema).options(**layout, columnNameOfCorruptRecord=REJECTED).csv(files)
+        file = F.col("_metadata.file_name").alias("source_file")
+        good.append(rows.where(F.col(REJECTED).isNull()).select(*names, file))
+        bad.append(rows.where(F.col(REJECTED).isNotNull()).select(file, F.col(names[0]).alias("first_field"), F.col(REJECTED).alias("record")))
+    if not good:
+        raise FileNotFoundError(f"no lines in the files under {path}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), good), reduce(DataFrame.unionByName, bad)
+
+
 def _files_by_header(spark: SparkSession, path: str, find: dict) -> list[list[str]]:
     """The files under ``path``, grouped by first line; only file names reach the caller."""
     lines = spark.read.options(**find).text(path).where(F.col("_metadata.file_block_start") == 0).select(
