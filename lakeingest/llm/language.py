@@ -3,8 +3,9 @@
 Two texts are alike by the character n-grams of several lengths that occur in
 both (a blended spectrum of presence, not counts), normalised by how many each
 has.  Long texts are looked at in pieces, and the average over all pieces counts:
-as a whole they would have nearly every n-gram, whatever their language.  Kernel ridge regression, one per language against the rest, runs on the
-kernel values with a set of landmark texts (the Nyström approximation).
+as a whole they would have nearly every n-gram, whatever their language.  Kernel
+ridge regression, one per language against the rest, runs on the kernel values
+with a set of landmark texts (the Nyström approximation).
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ BITS = 14
 PIECE_CHARS = 1 << BITS - 4
 SLICE_BYTES = 1 << 20
 BLOCK_ROWS = 128
+DRAWS = 1 << 20
 UNDETERMINED = "und"
 
 
@@ -88,35 +90,36 @@ class LanguageModel:
     scripts: frozenset[str]
 
     def classifier(self):
-        """A column function from text to struct(lang string, score double).
+        """A column function from text to struct(lang string, score double, known_script boolean).
 
         The language with the highest regression value wins, ties to the
         smaller name; the score is that value brought into 0 to 1.  Null texts,
-        texts without a letter, texts most of whose distinct letters are of
-        other scripts than the languages', and every text if nothing was
-        learned, are ``und`` with score 0.  The score falls with the number of
-        distinct n-grams, so it does not tell whether a short text is in none
-        of the languages.
+        texts without a letter, and every text if nothing was learned, are
+        ``und`` with score 0.  ``known_script`` is false for these, and for texts
+        most of whose distinct letters are of other scripts than the languages':
+        they are in none of the languages, whichever is the likeliest.
         """
 
-        def judge(texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        def judge(texts: list[str | None]) -> tuple[list[str], np.ndarray, list[bool]]:
             values = _kernel([t or "" for t in texts], self.landmarks) @ self.weights
             best = values.argmax(axis=1)
             scores = np.clip(values[np.arange(len(texts)), best].astype(float), 0, 1)
             letters = [[s in self.scripts for s in _scripts(t)] for t in texts]
             known = [bool(own) and 2 * sum(own) >= len(own) for own in letters]
-            return [self.languages[b] if k else UNDETERMINED for b, k in zip(best, known)], np.where(known, scores, 0.0)
+            named = [self.languages[b] if own else UNDETERMINED for b, own in zip(best, letters)]
+            return named, np.where([bool(own) for own in letters], scores, 0.0), known
 
-        @F.arrow_udf("struct<lang: string, score: double>")
+        @F.arrow_udf("struct<lang: string, score: double, known_script: boolean>")
         def classify(texts: pa.Array) -> pa.Array:
-            langs, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            langs, scores, known = [UNDETERMINED] * len(texts), np.zeros(len(texts)), [False] * len(texts)
             if self.languages:
                 done = 0
                 for part in bounded_slices([pa.record_batch([texts], ["text"])], "text", SLICE_BYTES):
                     span = slice(done, done + part.num_rows)
-                    langs[span], scores[span] = judge(part.column(0).to_pylist())
+                    langs[span], scores[span], known[span] = judge(part.column(0).to_pylist())
                     done += part.num_rows
-            return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang", "score"])
+            columns = [pa.array(langs, pa.string()), pa.array(scores), pa.array(known, pa.bool_())]
+            return pa.StructArray.from_arrays(columns, ["lang", "score", "known_script"])
 
         return classify
 
@@ -134,18 +137,24 @@ def train_language(
     """Learn from the texts of ``docs`` whose language is given.
 
     At most ``max_rows`` texts are used, taken in turn from every language by
-    the hash of their id, ``max_each`` of one language at most; the first ``max_landmarks`` are the landmarks.  Only
-    these landmarks and one kernel row per text reach the driver.  Rows with a
-    null id, text or language, and texts without a letter, are left out.
+    the hash of their id, ``max_each`` of one language at most; the first
+    ``max_landmarks`` are the landmarks.  Only these landmarks and one kernel row
+    per text reach the driver.  Rows with a null id, text or language, and texts
+    without a letter, are left out.
     """
     usable = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
+    # Of a language with many texts, only a share drawn by the hash is ranked.
+    sizes = docs.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(DRAWS)) * F.col("n") < F.lit(4 * max_each * DRAWS)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     chosen = (
         usable.select("id", "lang")
-        .withColumn("turn", turn)
-        .where(F.col("turn") <= max_each)  # up to 1000, Spark cuts the groups before it deals them out
+        .join(sizes, "lang")
+        .where(drawn)
+        .select("id", "lang", turn.alias("turn"))
+        .where(F.col("turn") <= max_each)
         .orderBy("turn", "lang")
         .limit(max_rows)
     )

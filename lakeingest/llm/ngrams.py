@@ -35,6 +35,8 @@ def hashed_features(
     space = codes <= 32
     inner = np.zeros(len(codes), bool)  # a space stands inside the n-gram beginning here
     hashes = codes.copy()
+    if 1 in orders:
+        yield owner, _slots(hashes, 1, bits)
     for n in range(2, max(orders, default=1) + 1):
         if len(codes) < n:
             break

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeingest.llm.group_facts import join_group_facts
 from lakeingest.llm.linking import merge_links
 from lakeingest.operators.graph import connected_components
 from lakeingest.session import ensure_checkpoint_dir
@@ -126,8 +127,10 @@ def near_duplicates(
     links = fingerprint_links(marked.select("fingerprint").distinct(), radius).checkpoint()
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(nodes, links).select(F.col("node").alias("fingerprint"), F.col("component").alias("linked"))
-    grouped = marked.join(groups, "fingerprint", "left").select(
-        "id", "fingerprint", F.coalesce("linked", "fingerprint").alias("group")
-    )
-    smallest = grouped.groupBy("group").agg(F.min("id").alias("component_id"))
-    return grouped.join(smallest, "group").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    # Copies share a fingerprint, so groups are joined by their distinct fingerprints only.
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
+    grouped = distinct.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("linked", "fingerprint")).checkpoint()
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
+    facts = grouped.join(smallest, "group").select("fingerprint", "copies", "component_id").checkpoint()
+    found = join_group_facts(marked, facts, "fingerprint", "copies")
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")

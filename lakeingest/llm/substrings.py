@@ -206,7 +206,9 @@ def remove_repeats(
     source = source.withColumn("id", F.col("id").cast("long")).withColumn("text", F.col("text").cast("binary"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, buckets = -(-total // CHUNK_BYTES) or 1, -(-total // BUCKET_BYTES) or 1
-    chunked = source.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)))
+    # Rows without an id are dealt by their text.
+    dealt = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text")))
+    chunked = source.withColumn("chunk", F.pmod(dealt, F.lit(chunks)))
     common = _common_runs(source)
 
     def stretches(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]:

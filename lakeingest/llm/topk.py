@@ -27,6 +27,16 @@ def _matrix(rows: pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
+def _one_per_id(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows that share an id, the one whose components come first in order."""
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*matrix.T[::-1], ids))
+        ids, matrix = ids[order], matrix[order]
+        first = np.append(True, ids[1:] != ids[:-1])
+        ids, matrix = ids[first], matrix[first]
+    return ids, matrix
+
+
 def _similar_order(matrix: np.ndarray) -> np.ndarray:
     """An order in which near rows are alike: halves by the component that varies most, again and again."""
     parts, done = [np.arange(len(matrix))], []
@@ -90,7 +100,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
     Both tables have whole-number ids and ``terms_col`` of type array<long>;
     a component that the shorter of two vectors lacks counts as zero.  Rows with
     a null id, null terms or a null component take no part, and a query never
-    finds its own id.  Returns (query_id, rank from 1, id, score), fewer than k
+    finds its own id.  Of several rows with one id, that whose components come
+    first in order counts.  Returns (query_id, rank from 1, id, score), fewer than k
     rows for a query if there are fewer vectors.
 
     Vectors are dealt to shards and queries to groups; each pair of them is one
@@ -115,10 +126,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id"
         columns = {"query_id": [], "id": [], "score": []}
         if len(have) and len(want):
             width = max(max(t.column("terms").combine_chunks().value_lengths().to_numpy(), default=0) for t in (have, want))
-            ids, query_ids = have.column("id").to_numpy(), want.column("id").to_numpy()
-            for number, best, scores in search_shard(
-                _matrix(want.column("terms"), width), query_ids, _matrix(have.column("terms"), width), ids, k
-            ):
+            # All rows with one id are in the same shard, and all its queries in the same group.
+            ids, vectors = _one_per_id(have.column("id").to_numpy(), _matrix(have.column("terms"), width))
+            query_ids, wanted = _one_per_id(want.column("id").to_numpy(), _matrix(want.column("terms"), width))
+            for number, best, scores in search_shard(wanted, query_ids, vectors, ids, k):
                 columns["query_id"].append(np.full(len(best), query_ids[number]))
                 columns["id"].append(best)
                 columns["score"].append(scores)

@@ -1,9 +1,10 @@
 """Web archives (WARC) as a Spark data source.
 
-Every record is a gzip member of its own whose header notes how long the
-member is.  A reader takes the record's headers first, and if the record is not
-wanted, or its payload is not, it jumps to the next member without inflating
-the rest.  Members without the note are inflated to find their end.
+Every record is written as a gzip member of its own whose header notes how long
+the member is.  A reader takes the record's headers first, and if the record is
+not wanted, or its payload is not, it jumps to the next member without inflating
+the rest.  Members without the note may hold several records and are inflated
+to find them.  Files that are not compressed are read too.
 """
 
 from __future__ import annotations
@@ -197,16 +198,42 @@ class _Inflating:
             self.text = self.text[len(parts[-1]) :]
         return b"".join(parts)
 
-    def skip(self) -> None:
-        """Leave the member, unread if its length is known."""
-        if self.inflater.eof:
-            return
+    def drop(self, size: int) -> None:
+        """Pass over the next ``size`` bytes of text."""
+        while size > 0:
+            if not self.text and not self._more():
+                raise ValueError(f"the record at byte {self.begin} is cut off")
+            dropped = min(size, len(self.text))
+            self.text, size = self.text[dropped:], size - dropped
+
+    def another(self) -> bool:
+        """Go on behind the current record; false if the member has no more records.
+
+        A member whose length is noted has one record and is left unread.
+        """
         if self.size is not None:
-            self.file.seek(self.begin + self.size)
-            self.rest = b""
-        else:
-            while self._more():
-                self.text = b""
+            if not self.inflater.eof:
+                self.file.seek(self.begin + self.size)
+                self.rest = b""
+            return False
+        while not (text := self.text.lstrip(b"\r\n")):
+            if not self._more():
+                return False
+        self.text = text
+        return True
+
+
+class _Plain(_Inflating):
+    """Reads a file that is not compressed as if it were one member."""
+
+    def open(self) -> bool:
+        self.begin, self.size, self.text = 0, None, b""
+        return self.file.tell() == 0 and self._more()
+
+    def _more(self) -> bool:
+        data = self._take(READ_BYTES)
+        self.text += data
+        return bool(data)
 
 
 def _fields(lines: list[str]) -> dict[str, str]:
@@ -225,7 +252,8 @@ class _Reader(DataSourceReader):
         for condition in filters:
             column = getattr(condition, "attribute", ("",))[0]
             if column in HEADERS and isinstance(condition, (EqualTo, In)):
-                self.wanted.append((column, (condition.value,) if isinstance(condition, EqualTo) else tuple(condition.value)))
+                values = (condition.value,) if isinstance(condition, EqualTo) else condition.value
+                self.wanted.append((column, tuple(v for v in values if v is not None)))  # null equals nothing
             else:
                 yield condition
 
@@ -236,7 +264,7 @@ class _Reader(DataSourceReader):
         files = sorted(
             (f.path, f.size)
             for f in found
-            if f.type == fs.FileType.File and f.path.endswith(".warc.gz") and "/_" not in f.path[len(root) :]
+            if f.type == fs.FileType.File and f.path.endswith((".warc", ".warc.gz")) and "/_" not in f.path[len(root) :]
         )
         groups, size = [[]], 0
         for path, length in files:
@@ -247,23 +275,32 @@ class _Reader(DataSourceReader):
             size += length
         return [_Files(paths) for paths in groups]
 
-    def _records(self, file: pa.NativeFile) -> Iterator[dict]:
-        source = _Inflating(file)
+    def _record(self, source: _Inflating) -> dict | None:
+        """The next record, or None if its headers say that it is not wanted."""
+        fields = _fields(source.until(b"\r\n\r\n").decode("utf-8", "replace").split("\r\n")[1:])
+        row = {column: fields.get(header.lower()) for column, header in HEADERS.items()}
+        left = int(fields.get("content-length", 0))
+        wanted = all(row[column] in values for column, values in self.wanted)
+        if wanted:
+            row |= {"payload_bytes": left, "payload": None}
+            if fields.get("content-type", "").startswith("application/http"):
+                http = source.until(b"\r\n\r\n")
+                stated = _fields(http.decode("latin-1").split("\r\n")[1:]).get("content-length")
+                left -= len(http) + 4
+                row["payload_bytes"] = left if stated is None else int(stated)
+            if self.payloads and row["record_type"] != "revisit":
+                row["payload"], left = source.exactly(left), 0
+        if source.size is None:
+            source.drop(left)
+        return row if wanted else None
+
+    def _records(self, source: _Inflating) -> Iterator[dict]:
         while source.open():
-            fields = _fields(source.until(b"\r\n\r\n").decode("utf-8", "replace").split("\r\n")[1:])
-            row = {column: fields.get(header.lower()) for column, header in HEADERS.items()}
-            if all(row[column] in values for column, values in self.wanted):
-                size = int(fields.get("content-length", 0))
-                row |= {"payload_bytes": size, "payload": None}
-                if fields.get("content-type", "").startswith("application/http"):
-                    http = source.until(b"\r\n\r\n")
-                    stated = _fields(http.decode("latin-1").split("\r\n")[1:]).get("content-length")
-                    size -= len(http) + 4
-                    row["payload_bytes"] = size if stated is None else int(stated)
-                if self.payloads and row["record_type"] != "revisit":
-                    row["payload"] = source.exactly(size)
-                yield row
-            source.skip()
+            while True:
+                if (row := self._record(source)) is not None:
+                    yield row
+                if not source.another():
+                    break
 
     def read(self, partition: _Files) -> Iterator[pa.RecordBatch]:
         names = [*HEADERS, "payload_bytes", "payload"]
@@ -273,7 +310,7 @@ class _Reader(DataSourceReader):
         rows, held = [], 0
         for path in partition.paths:
             with system.open_input_file(path) as file:
-                for row in self._records(file):
+                for row in self._records(_Inflating(file) if path.endswith(".gz") else _Plain(file)):
                     rows.append(row)
                     held += len(row["payload"] or b"") + 500
                     if held >= BATCH_BYTES:
@@ -283,7 +320,7 @@ class _Reader(DataSourceReader):
 
 
 class WarcDataSource(DataSource):
-    """``spark.read.format("warc")`` and ``df.write.format("warc")`` over a folder of ``.warc.gz`` files.
+    """``spark.read.format("warc")`` and ``df.write.format("warc")`` over a folder of ``.warc`` and ``.warc.gz`` files.
 
     Options: ``payloads`` (false leaves every payload undecoded and null) and
     ``splitBytes`` (how many bytes of files make a partition).
@@ -327,7 +364,8 @@ def page_records(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Among pages whose payloads of at least ``least`` bytes are equal, that with
     the smallest id is the response and the others refer to it.  A null page has
     an empty payload.  Record ids are ``<urn:page:ID>``; rows without an id are
-    responses without a record id.
+    responses without a record id.  Rows that share an id never refer to each
+    other: each is a response unless a smaller id has its payload.
     """
     payload = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     marked = pages.select(F.col(id_col).alias("id"), F.col(url_col).cast("string").alias("target_uri"), payload.alias("payload"))
