@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters or in a script that none of the corpus's languages uses, however short or long."""
     model = language.train_language(docs)
-    return docs.where(model.classifier()(F.col("text"))["lang"] != language.UNDETERMINED)
+    return docs.where(model.classifier()(F.col("text"))["known_script"])
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
