@@ -230,14 +230,23 @@ def _table_root(lake_root: str) -> str:
     return layer_path(lake_root, *CURRENT_RANKINGS)
 
 
-MANIFEST_SCHEMA = "version string, years map<int, string>, published_at timestamp"
+RUN_SCHEMA = (
+    "run_year: int, n_read: bigint, n_quarantined: bigint, n_inserted: bigint, n_replaced: bigint, n_current: bigint, "
+    "inputs: array<string>, outputs: array<string>"
+)
+MANIFEST_SCHEMA = f"version string, years map<int, string>, published_at timestamp, run struct<{RUN_SCHEMA}>"
 
 
-def _latest_manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
-    """Year -> folder of the current-rankings version last published (empty before the first)."""
+def _publications(spark: SparkSession, table_root: str) -> DataFrame:
+    """Every publication of the current-rankings table."""
     # An empty manifest is laid down once, so the first read finds a table rather than no folder.
     spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").parquet(f"{table_root}/_manifest")
-    log = spark.read.parquet(f"{table_root}/_manifest")
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{table_root}/_manifest")
+
+
+def _latest_manifest(spark: SparkSession, table_root: str) -> dict[int, str]:
+    """Year -> folder of the current-rankings version last published (empty before the first)."""
+    log = _publications(spark, table_root)
     latest = log.orderBy(F.col("published_at").desc(), F.col("version").desc()).limit(1).collect()
     return dict(latest[0]["years"]) if latest else {}
 
@@ -260,7 +269,7 @@ def read_current_rankings(spark: SparkSession, lake_root: str) -> DataFrame:
     return _read_years(spark, manifest)
 
 
-def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -> DataFrame:
+def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str, run: tuple | None = None) -> DataFrame:
     """Merge a ranking publication into the lake's current-rankings table and return the whole table.
 
     Rows with a NULL key part go to the quarantine.  The table is kept per
@@ -269,7 +278,8 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     appends one manifest row naming the folder of every year (the list is
     bounded by the number of years), so readers see either the old or the new
     table, never a partial one, and untouched years are never rewritten.
-    Merging the same rows again publishes equal rows.
+    Merging the same rows again publishes equal rows.  The record of a merge
+    ``run`` becomes visible with its publication.
     """
     keyed, bad = split_null_keys(incoming)
     store_quarantine(bad, lake_root, f"reclamacoes_null_key/{uuid.uuid4().hex}")
@@ -281,17 +291,19 @@ def upsert_into_lake(spark: SparkSession, incoming: DataFrame, lake_root: str) -
     previous = [year for year in touched if year in manifest]
     if previous:
         rows = _read_years(spark, {year: manifest[year] for year in previous}).unionByName(rows)
-    years = _publish_years(spark, current_rankings(rows), touched, manifest, table_root)
+    years = _publish_years(spark, current_rankings(rows), touched, manifest, table_root, run)
     return _read_years(spark, years) if years else rows
 
 
-def _publish_years(spark: SparkSession, rows: DataFrame, written: list[int], manifest: dict[int, str], table_root: str) -> dict[int, str]:
+def _publish_years(
+    spark: SparkSession, rows: DataFrame, written: list[int], manifest: dict[int, str], table_root: str, run: tuple | None = None
+) -> dict[int, str]:
     """Store ``rows``, all those of the years ``written``, as a new version, and name it for these years in the manifest."""
     version = uuid.uuid4().hex
     folder = f"{table_root}/_v/{version}"
     rows.write.mode("errorifexists").partitionBy("ano").parquet(folder)
     years = {**manifest, **{year: f"{folder}/ano={year}" for year in written}}
-    entry = spark.createDataFrame([(version, years, None)], MANIFEST_SCHEMA).withColumn(
+    entry = spark.createDataFrame([(version, years, None, run)], MANIFEST_SCHEMA).withColumn(
         "published_at", F.current_timestamp()
     )
     entry.write.mode("append").parquet(f"{table_root}/_manifest")
@@ -348,38 +360,38 @@ def ranking_years_replaced(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_years(spark, rankings, root, YEARS_REPLACED_SINCE)
 
 
-RUN_SCHEMA = (
-    "run_year int, n_read bigint, n_quarantined bigint, n_inserted bigint, n_replaced bigint, n_current bigint, "
-    "inputs array<string>, outputs array<string>"
-)
-
-
-def _run_history(spark: SparkSession, lake_root: str) -> tuple[str, DataFrame]:
-    """(path, rows) of the lake's record of merge runs, laid down empty before the first."""
-    path = f"{lake_root}/_runs/{'.'.join(CURRENT_RANKINGS)}"
-    spark.createDataFrame([], RUN_SCHEMA).write.mode("ignore").parquet(path)
-    return path, spark.read.parquet(path)
+def merge_runs(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The record of every merge run: its year, row and key counts, and the datasets read and written."""
+    return _publications(spark, _table_root(lake_root)).where(F.col("run").isNotNull()).select("run.*")
 
 
 def merge_year(spark: SparkSession, rankings: DataFrame, lake_root: str, year: int, source: str) -> None:
     """Merge the rows loaded in one calendar year (UTC) into the lake's current rankings and record the run.
 
-    A year that the history already holds is not merged again.  ``source``
-    names the dataset read, for the record.
+    A year that the history already holds is not merged again.  Table and record
+    change together, so a run that broke off is repeated as if it had never
+    begun.  ``source`` names the dataset read, for the record.
     """
-    path, history = _run_history(spark, lake_root)
-    if not history.where(F.col("run_year") == year).isEmpty():
+    runs = merge_runs(spark, lake_root)
+    if not runs.where(F.col("run_year") == year).isEmpty():
         return
     first, after = (F.lit(datetime(y, 1, 1, tzinfo=timezone.utc)) for y in (year, year + 1))
     incoming = rankings.where((F.col("loaded_at") >= first) & (F.col("loaded_at") < after))
-    keyed, bad = split_null_keys(incoming)
-    keys = keyed.select(*RANKING_KEY).distinct()
+    keys = incoming.groupBy(*RANKING_KEY).agg(F.count(F.lit(1)).alias("n"))
     manifest = _latest_manifest(spark, _table_root(lake_root))
-    held = keys.join(_read_years(spark, manifest), list(RANKING_KEY), "left_semi").count() if manifest else 0
-    n_inserted = keys.count() - held
-    n_current = upsert_into_lake(spark, incoming, lake_root).count()
-    run = (year, incoming.count(), bad.count(), n_inserted, held, n_current, [source], [".".join(CURRENT_RANKINGS)])
-    spark.createDataFrame([run], RUN_SCHEMA).write.mode("append").parquet(path)
+    if manifest:
+        held = _read_years(spark, manifest).select(*RANKING_KEY, F.lit(True).alias("held"))
+        keys = keys.join(held, list(RANKING_KEY), "left")
+    else:
+        keys = keys.withColumn("held", F.lit(None).cast("boolean"))
+    complete = reduce(Column.__and__, [F.col(k).isNotNull() for k in RANKING_KEY])
+    counts = keys.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum(F.when(~complete, F.col("n"))), F.lit(0)),
+        F.count_if(complete & F.col("held").isNull()), F.count_if(F.col("held")),
+    ).first()
+    # Every run adds what it inserts, so the last one's total is the largest.
+    n_before = runs.agg(F.max("n_current")).first()[0] or 0
+    upsert_into_lake(spark, incoming, lake_root, (year, *counts, n_before + counts[2], [source], [".".join(CURRENT_RANKINGS)]))
 
 
 def load_years(rankings: DataFrame) -> list[int]:
@@ -393,7 +405,7 @@ def ranking_merge_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     rankings, root = read_table(spark, source_dir, "complaint_rankings"), lake_dir(spark, "ranking_merge_runs")
     for year in load_years(rankings):
         merge_year(spark, rankings, root, year, "complaint_rankings")
-    return _run_history(spark, root)[1].drop("inputs", "outputs")
+    return merge_runs(spark, root).drop("inputs", "outputs")
 
 
 def orphan_complaints_recovered(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def lake(spark, tmp_path):
     spark.conf.unset(LAKE_SETTING)
 
 
-@pytest.mark.parametrize("job", ["stream_dedupe_redelivered", "complaint_rankings_upsert", "stream_time_windows"])
+@pytest.mark.parametrize("job", ["stream_dedupe_redelivered", "complaint_rankings_upsert", "stream_time_windows", "ranking_feed_enriched"])
 def test_second_run_meets_the_first_ones_rows(spark, data_root, tmp_path, lake, job):
     results = []
     for run in ("first", "second"):
@@ -63,3 +63,23 @@ def test_yearly_merges_end_in_the_current_table(spark, data_root, lake):
     assert diff_frames(table, expected) == ""
     again = rankings.ranking_merge_runs(spark, source).toPandas()
     assert diff_frames(again, runs) == ""
+
+
+def test_a_merge_that_breaks_off_leaves_no_trace(spark, data_root, lake, monkeypatch):
+    source = f"{data_root}/sf0.01"
+    table = spark.read.parquet(f"{source}/complaint_rankings.parquet")
+    years = rankings.load_years(table)
+    rankings.merge_year(spark, table, lake, years[0], "complaint_rankings")
+    publish = rankings._publish_years
+
+    def break_off(*arguments):
+        raise RuntimeError("stopped before publishing")
+
+    monkeypatch.setattr(rankings, "_publish_years", break_off)
+    with pytest.raises(RuntimeError):
+        rankings.merge_year(spark, table, lake, years[1], "complaint_rankings")
+    monkeypatch.setattr(rankings, "_publish_years", publish)
+    for year in years:
+        rankings.merge_year(spark, table, lake, year, "complaint_rankings")
+    expected = rankings.ranking_merge_runs(spark, source).toPandas()
+    assert diff_frames(rankings.merge_runs(spark, lake).drop("inputs", "outputs").toPandas(), expected) == ""
