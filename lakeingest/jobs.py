@@ -6,11 +6,12 @@ from inspect import isfunction, signature
 
 from lakeingest.plans import (
     complaints, delivery, etl, institutions, landing, matching, messages, quality, rankings, registry, reviews,
+    scorecard,
 )
 from lakeingest.streaming import gate, replay
 from lakeingest.streaming import jobs as streaming
 
-MODULES = (complaints, delivery, etl, institutions, landing, matching, messages, quality, rankings, registry, reviews, streaming, gate, replay)
+MODULES = (complaints, delivery, etl, institutions, landing, matching, messages, quality, rankings, registry, reviews, scorecard, streaming, gate, replay)
 
 JOBS = {
     name: function
