@@ -32,6 +32,7 @@ PIECE_CHARS = 1 << BITS - 4
 SLICE_BYTES = 1 << 20
 BLOCK_ROWS = 128
 DRAWS = 1 << 20
+LARGEST_LANGUAGES = 10_000
 UNDETERMINED = "und"
 
 
@@ -145,13 +146,15 @@ def train_language(
     usable = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
         F.col("id").isNotNull() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    # Of a language with many texts, only a share drawn by the hash is ranked.
+    # Of a language with many texts, only a share drawn by the hash is ranked.  The sizes are broadcast, so that
+    # the others are dropped before the shuffle; languages beyond the largest are ranked whole.
     sizes = docs.where(F.col(lang_col).isNotNull()).groupBy(F.col(lang_col).alias("lang")).agg(F.count(F.lit(1)).alias("n"))
-    drawn = F.pmod(F.xxhash64("id"), F.lit(DRAWS)) * F.col("n") < F.lit(4 * max_each * DRAWS)
+    largest = F.broadcast(sizes.orderBy(F.desc("n"), "lang").limit(LARGEST_LANGUAGES))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(DRAWS)) * F.coalesce("n", F.lit(0)) < F.lit(4 * max_each * DRAWS)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     chosen = (
         usable.select("id", "lang")
-        .join(sizes, "lang")
+        .join(largest, "lang", "left")
         .where(drawn)
         .select("id", "lang", turn.alias("turn"))
         .where(F.col("turn") <= max_each)
