@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lakeingest.functions.lcs import char_masks, lcs_length, similarity_score
 from lakeingest.functions.text import name_key
+from lakeingest.operators import name_tiles
+from lakeingest.operators.matching import best_matches
 from lakeingest.plans import matching
 
 
@@ -154,3 +156,48 @@ def test_upstream_audit(spark, data_root, folder):
             assert row.agrees == (row.upstream_name == row.registry_name)
         else:
             assert pd.isna(row.registry_name) and not row.agrees
+
+
+def _alike(rng: random.Random, n: int, longest: int) -> list[str]:
+    """Made-up keys that share most of their letters."""
+    return sorted({"CREDITO DO " [: rng.randint(0, 11)] + "".join(rng.choices("ACDEOR 1é", k=rng.randint(1, longest))) for _ in range(n)})
+
+
+@pytest.mark.parametrize("longest", [6, 30, 150, 300])
+@pytest.mark.parametrize("min_score", [50, 65, 90])
+def test_close_keys_are_all_pairs_that_reach_the_score(longest, min_score):
+    rng = random.Random(longest)
+    keys, others = _alike(rng, 40, longest), _alike(rng, 50, longest)
+    others += keys[:3]
+    found = [(i, j, s) for i, at, scores in name_tiles.close_keys(keys, others, min_score) for j, s in zip(at.tolist(), scores.tolist())]
+    every = [(i, j, py_score(a, b)) for i, a in enumerate(keys) for j, b in enumerate(others)]
+    assert sorted(found) == [pair for pair in every if pair[2] >= min_score]
+
+
+def test_best_matches_keep_one_row_per_key_and_tile(spark, monkeypatch):
+    monkeypatch.setattr(name_tiles, "LEFT_TILE", 25)
+    monkeypatch.setattr(name_tiles, "RIGHT_TILE", 40)
+    rng = random.Random(5)
+    keys, others = _alike(rng, 90, 9), _alike(rng, 90, 9)
+    employers = [(f"{k}{end}", k) for k in keys for end in ("", "!")] + [("none", ""), ("none", None)]
+    registry = [(f"{start}{k}", f"{i % 7}{i}", k) for i, k in enumerate(others * 2) for start in ("b", "a")]
+    left = spark.createDataFrame(employers, "employer_name string, key string")
+    right = spark.createDataFrame(registry, "registry_name string, cnpj string, key string")
+    expected = {}
+    for name, key in employers:
+        score, chosen, cnpj = min((-py_score(key, k), n, c) for n, c, k in registry) if key else (0, "", "")
+        if -score >= 65:
+            expected[name] = (cnpj, chosen, -score)
+    assert {row[0]: tuple(row[1:]) for row in best_matches(left, right).collect()} == expected
+    assert best_matches(left, right.where("false")).count() == best_matches(left.where("false"), right).count() == 0
+    named = right.groupBy("key").agg(F.min("registry_name").alias("name"), F.min("cnpj").alias("id"))
+    tiles = -(-len(others) // 40)
+    # Nearly all keys resemble each other, yet no list of their pairs arises.
+    assert len(keys) < name_tiles.best_in_tiles(left.select("key").distinct(), named, 20).count() <= tiles * len(keys)
+
+
+@pytest.mark.parametrize("build", [matching.match_employers])
+def test_no_job_joins_names_by_their_characters(spark, data_root, capsys, build):
+    build(*matching._inputs(spark, f"{data_root}/sf0.001")).explain()
+    plan = capsys.readouterr().out
+    assert "FlatMapCoGroupsInArrow" in plan and "token" not in plan
