@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,13 +68,16 @@ def key_inventory(messages: DataFrame) -> DataFrame:
 
 
 def approx_distinct_complaints(messages: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct complaint ids per institution tax id, redeliveries counted once (HyperLogLog++)."""
+    """Estimated distinct complaint ids per institution tax id, redeliveries counted once (HyperLogLog sketches).
+
+    A sketch is as small as the ids it has seen, up to a size that ``relative_error``
+    (the standard error) sets, and a task holds few sketches at a time.  So
+    memory does not grow with the number of institutions.
+    """
+    log_size = max(4, min(21, math.ceil(2 * math.log2(1.04 / relative_error))))
     decoded = with_decoded_fields(messages, ("id", "cnpj_if"))
-    return (
-        decoded.where(F.col("cnpj_if").isNotNull())
-        .groupBy("cnpj_if")
-        .agg(F.approx_count_distinct("id", rsd=relative_error).cast("bigint").alias("approx_complaints"))
-    )
+    sketches = decoded.where(F.col("cnpj_if").isNotNull()).groupBy("cnpj_if").agg(F.hll_sketch_agg("id", log_size).alias("ids"))
+    return sketches.select("cnpj_if", F.coalesce(F.hll_sketch_estimate("ids"), F.lit(0)).cast("bigint").alias("approx_complaints"))
 
 
 def amount_quantiles(messages: DataFrame, accuracy: int = 10000) -> DataFrame:

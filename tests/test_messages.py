@@ -71,6 +71,19 @@ def test_approx_distinct_within_tolerance(spark, data_root, folder):
         assert abs(row.approx_complaints - row.exact) <= allowed, row
 
 
+def test_distinct_counts_of_many_institutions_hold_few_sketches(spark, capsys):
+    """Made-up messages: institution i has i % 60 complaints, each delivered twice, and one record without an id."""
+    texts = spark.range(3000).selectExpr("id AS i", "explode(sequence(0L, id % 60)) AS k", "explode(array(1, 2)) AS again")
+    value = F.when(F.col("k") > 0, F.format_string("id=%d,cnpj_if=%08d", F.col("k"), F.col("i"))).otherwise(F.format_string("cnpj_if=%08d", F.col("i")))
+    counts = messages.approx_distinct_complaints(texts.select(F.encode(value, "UTF-8").alias("value")))
+    got = {int(row.cnpj_if): row.approx_complaints for row in counts.collect()}
+    assert got.keys() == set(range(3000)) and all(abs(n - i % 60) <= 2 for i, n in got.items())
+    counts.explain()
+    # This aggregate falls back to sorting when a task meets many institutions; a plain hash aggregate keeps them all.
+    plan = capsys.readouterr().out
+    assert "ObjectHashAggregate" in plan and " HashAggregate" not in plan
+
+
 AMOUNTS_SQL = f"""
 SELECT categoria, amount FROM (
   SELECT categoria, CAST(value AS DOUBLE) AS amount,
