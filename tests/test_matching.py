@@ -196,9 +196,9 @@ def test_best_matches_keep_one_row_per_key_and_tile(spark, monkeypatch):
     assert len(keys) < name_tiles.best_in_tiles(left.select("key").distinct(), named, 20).count() <= tiles * len(keys)
 
 
-@pytest.mark.parametrize("build", [matching.match_employers])
-def test_no_job_joins_names_by_their_characters(spark, data_root, capsys, build):
-    build(*matching._inputs(spark, f"{data_root}/sf0.001")).explain()
+@pytest.mark.parametrize("job", [matching.employer_bank_match, matching.employer_bank_match_blocked])
+def test_no_job_joins_names_by_their_characters(spark, data_root, capsys, job):
+    job(spark, f"{data_root}/sf0.001").explain()
     plan = capsys.readouterr().out
     assert "FlatMapCoGroupsInArrow" in plan and "token" not in plan
 
