@@ -4,6 +4,7 @@ import random
 import re
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from compare import diff_frames
 from conftest import duck
@@ -196,6 +197,28 @@ def test_best_matches_keep_one_row_per_key_and_tile(spark, monkeypatch):
     assert len(keys) < name_tiles.best_in_tiles(left.select("key").distinct(), named, 20).count() <= tiles * len(keys)
 
 
+def test_keys_that_both_sides_have_come_from_one_tile(spark, monkeypatch):
+    monkeypatch.setattr(name_tiles, "RIGHT_TILE", 20)
+    keys = _alike(random.Random(8), 90, 9)
+    left = spark.createDataFrame([(k,) for k in keys], "key string")
+    found = name_tiles.best_in_tiles(left, left.select("key", F.col("key").alias("name"), F.lit("1").alias("id")), 20).collect()
+    assert sorted((row.key, row.score, row.name) for row in found) == [(k, 100, k) for k in keys]
+
+
+@pytest.mark.parametrize("longest", [3, 30, 130])
+@pytest.mark.parametrize("min_score", [20, 65, 90])
+def test_best_row_is_found_without_scoring_every_pair(monkeypatch, longest, min_score):
+    rng, scored, common = random.Random(longest), [], name_tiles._common
+    monkeypatch.setattr(name_tiles, "_common", lambda *pairs: scored.extend(pairs[-1]) or common(*pairs))
+    keys, others = _alike(rng, 40, longest), _alike(rng, 40, longest)
+    names = [f"{rng.randint(0, 30)}" for _ in others]  # some twice
+    left = pa.table({"key": keys, "reached": pa.array([0] * len(keys), pa.int32())})
+    got = name_tiles._best(left, pa.table({"key": others, "name": names, "id": names}), min_score).to_pylist()
+    best = {k: min((-py_score(k, o), n) for o, n in zip(others, names)) for k in keys}
+    assert {r["key"]: (-r["score"], r["name"]) for r in got} == {k: b for k, b in best.items() if -b[0] >= min_score}
+    assert len(scored) < len(keys) * len(others)
+
+
 @pytest.mark.parametrize("job", [matching.employer_bank_match, matching.employer_bank_match_blocked, matching.review_match_audit])
 def test_no_job_joins_names_by_their_characters(spark, data_root, capsys, job):
     job(spark, f"{data_root}/sf0.001").explain()
