@@ -219,6 +219,20 @@ def test_best_row_is_found_without_scoring_every_pair(monkeypatch, longest, min_
     assert len(scored) < len(keys) * len(others)
 
 
+def test_noise_words_gather_the_names_once(spark, data_root, monkeypatch, capsys):
+    compare = matching.compare_noise_words
+
+    def seen(reviews, trusted_banks, words):
+        reviews.explain()
+        trusted_banks.explain()
+        return compare(reviews, trusted_banks, words)
+
+    monkeypatch.setattr(matching, "compare_noise_words", seen)
+    matching.name_noise_words(spark, f"{data_root}/sf0.001")
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2 and "FileScan" not in plans
+
+
 @pytest.mark.parametrize("job", [matching.employer_bank_match, matching.employer_bank_match_blocked, matching.review_match_audit])
 def test_no_job_joins_names_by_their_characters(spark, data_root, capsys, job):
     job(spark, f"{data_root}/sf0.001").explain()
