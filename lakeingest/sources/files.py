@@ -9,6 +9,8 @@ and reads each file under its own header.
 from __future__ import annotations
 
 import uuid
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from lakeingest.functions.bytes import CP1252_SOURCE, CP1252_TARGET
 
 REJECTED = "_rejected_record"
+# So many files are opened at a time to read their headers.
+FILES_AT_ONCE = 16
 
 
 def read_delimited(
@@ -79,10 +83,30 @@ def read_records(spark: SparkSession, path: str, glob: str | None = None) -> tup
 
 
 def _files_by_header(spark: SparkSession, path: str, find: dict) -> list[list[str]]:
-    """The files under ``path``, grouped by first line; only file names reach the caller."""
-    lines = spark.read.options(**find).text(path).where(F.col("_metadata.file_block_start") == 0).select(
-        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("seq")
-    )
-    first = lines.groupBy("file").agg(F.min_by("value", "seq").alias("head"))
-    groups = first.groupBy("head").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("files")
-    return [[unquote(f) for f in row["files"]] for row in groups.select("files").collect()]
+    """The files under ``path``, grouped by first line; files without a line are left out.
+
+    The driver, which lists the files, reads the beginning of each, however long they are.
+    """
+    files = sorted(unquote(file) for file in spark.read.options(**find).text(path).inputFiles())
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        for file, line in zip(files, pool.map(lambda file: _first_line(spark, file), files)):
+            if line is not None:
+                groups[line].append(file)
+    return list(groups.values())
+
+
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The bytes of a file's first line, each as one character, without a byte-order mark; None if it has no line."""
+    java, hadoop, conf = spark._jvm.java.io, spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    path = hadoop.fs.Path(file)
+    codec = hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    stream = path.getFileSystem(conf).open(path)
+    try:
+        text = java.BufferedReader(java.InputStreamReader(codec.createInputStream(stream) if codec else stream, "ISO-8859-1"))
+        text.mark(3)
+        if [text.read() for _ in range(3)] != [0xEF, 0xBB, 0xBF]:
+            text.reset()
+        return text.readLine()
+    finally:
+        stream.close()
