@@ -19,6 +19,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,7 +162,16 @@ def train_language(
         .orderBy("turn", "lang")
         .limit(max_rows)
     )
-    sample = usable.join(F.broadcast(chosen.select("id", "turn", "lang")), ["id", "lang"])
+    # Kept on executor disks, since choosing it reads all texts, and the landmarks and the kernel rows both need it.
+    sample = usable.join(F.broadcast(chosen.select("id", "turn", "lang")), ["id", "lang"]).persist(StorageLevel.DISK_ONLY)
+    try:
+        return _learn(sample, max_landmarks, ridge)
+    finally:
+        sample.unpersist()
+
+
+def _learn(sample: DataFrame, max_landmarks: int, ridge: float) -> LanguageModel:
+    """Learn from a few texts with their language, the first in ``turn`` being the landmarks."""
 
     def averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in bounded_slices(batches, "text", SLICE_BYTES):
